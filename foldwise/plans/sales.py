@@ -467,3 +467,42 @@ SELECT r.ID, least(greatest(coalesce(u.units, 0), 0), 20) AS item_cnt_month
 FROM forecast_requests r LEFT JOIN u ON u.shop_id = r.shop_id AND u.item_id = r.item_id
 ORDER BY r.ID
 """
+
+
+# ---------------------------------------------------------------- incremental totals
+
+TOTALS_SCHEMA = "date_block_num int, shop_id int, item_id int, units double, lines bigint"
+
+
+def batch_totals(rows: DataFrame) -> DataFrame:
+    """Units and line counts per month, shop and item of cleaned daily rows."""
+    return clean_sales(rows).groupBy(*KEYS).agg(F.sum("item_cnt_day").alias("units"),
+                                                F.count(F.lit(1)).alias("lines"))
+
+
+def upsert_monthly_totals(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 4,
+                          order: tuple[int, ...] = (2, 0, 3, 1), replay: int = 0) -> DataFrame:
+    """Merge daily rows into a stored monthly totals table batch by batch.
+
+    The input is cut into ``batches`` arrival batches by a hash of the month, applied in
+    the given order, and one batch is then replayed as after a restart (the batch log
+    makes it a no-op).  The negative-price repair uses the median of its (month, shop,
+    item) group, so a batch must hold whole months for per-batch cleaning to equal
+    cleaning of the whole input.  Returns the stored table.
+    """
+    from foldwise.streaming.incremental import TotalsStore
+
+    out_dir = out_dir or run_dir(spark, "upsert_monthly_totals")
+    store = TotalsStore(spark, join_path(out_dir, "monthly_totals"), KEYS, ["units", "lines"], TOTALS_SCHEMA)
+    sales = read_table(spark, root, "daily_sales")
+    part = F.pmod(F.xxhash64("date_block_num"), F.lit(batches))
+    for b in [*order, replay]:
+        store.apply(f"batch-{b}", batch_totals(sales.where(part == b)))
+    return store.current()
+
+
+UPSERT_MONTHLY_TOTALS_SQL = f"""
+WITH clean AS ({CLEAN_DAILY_SALES_SQL})
+SELECT date_block_num, shop_id, item_id, sum(item_cnt_day) AS units, count(*) AS lines
+FROM clean GROUP BY date_block_num, shop_id, item_id
+"""
