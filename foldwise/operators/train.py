@@ -9,6 +9,7 @@ predictions are averaged per id, so nothing is positional.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -83,16 +84,22 @@ class CrossFit:
 def cross_fit(train: DataFrame, test: DataFrame | None, id_col: str, fold_col: str,
               estimator: Estimator, prediction: Callable[[], Column],
               score: Callable[[DataFrame, str], DataFrame], label: str,
-              folds: Sequence[int]) -> CrossFit:
+              folds: Sequence[int], parallelism: int = 1) -> CrossFit:
     """Fit ``estimator`` once per fold on the other folds; predict the fold's rows and the
     test rows.  ``prediction()`` extracts the score column from the model output;
-    ``score(df, group)`` returns one row per group with a ``score`` column."""
-    oofs, tests, models = [], [], []
-    for f in folds:
-        fit_rows = train.where(F.col(fold_col) != f)
+    ``score(df, group)`` returns one row per group with a ``score`` column.  With
+    ``parallelism > 1`` fold fits are submitted as concurrent Spark jobs."""
+    def fit_one(f: int):
+        return estimator.fit(train.where(F.col(fold_col) != f))
+
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            models = list(pool.map(fit_one, folds))
+    else:
+        models = [fit_one(f) for f in folds]
+    oofs, tests = [], []
+    for f, model in zip(folds, models):
         val_rows = train.where(F.col(fold_col) == f)
-        model = estimator.fit(fit_rows)
-        models.append(model)
         oofs.append(model.transform(val_rows).select(id_col, F.lit(int(f)).alias(fold_col), label,
                                                      prediction().alias("prediction")))
         if test is not None:
