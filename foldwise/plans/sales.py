@@ -506,3 +506,81 @@ WITH clean AS ({CLEAN_DAILY_SALES_SQL})
 SELECT date_block_num, shop_id, item_id, sum(item_cnt_day) AS units, count(*) AS lines
 FROM clean GROUP BY date_block_num, shop_id, item_id
 """
+
+
+# ---------------------------------------------------------------- feature panel and forecast
+
+FEATURE_COLUMNS = [
+    *[f"lag_{k}" for k in LAGS],
+    *[f"{g}_mean_lag_1" for g in GROUP_MEANS],
+    "pair_months_since_sale", "item_months_since_sale", "pair_age", "item_age",
+    "month", "days", "item_category_id", "shop_id",
+]
+
+
+def feature_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The active grid of months 0-33 plus the requested pairs as month 34, with lag,
+    lagged group-mean, recency, age and calendar features; months 0-11 are dropped."""
+    clean = clean_sales(read_table(spark, root, "daily_sales"))
+    items = read_table(spark, root, "item_catalog")
+    grid = active_monthly_grid(clean, items).drop("revenue")
+    req = (read_table(spark, root, "forecast_requests")
+           .select(F.lit(FORECAST_MONTH).alias("date_block_num"), "shop_id", "item_id")
+           .join(items.select("item_id", "item_category_id"), "item_id", "left")
+           .select(*KEYS, "item_category_id", F.lit(None).cast("double").alias("item_cnt_month")))
+    panel = grid.unionByName(req)
+    panel = P.period_lags(panel, PAIR, "date_block_num", "item_cnt_month", LAGS, prefix="lag_")
+    panel = P.lagged_group_means(panel, PAIR, "date_block_num", "item_cnt_month", GROUP_MEANS)
+    panel = _age(_recency(panel))
+    panel = panel.withColumns({"month": month_of_year("date_block_num").cast("int"),
+                               "days": days_in_month("date_block_num").cast("int")})
+    # Only unit lags are zero-filled; lagged means stay missing until the model input.
+    panel = panel.fillna(0.0, [f"lag_{k}" for k in LAGS])
+    return panel.where(F.col("date_block_num") >= 12)
+
+
+def sales_feature_panel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stage job: write the monthly training panel (months 12-34, all features),
+    partitioned by month, and return it."""
+    out_dir = out_dir or run_dir(spark, "sales_feature_panel")
+    path = join_path(out_dir, "panel")
+    save_stage(feature_panel(spark, root), path, partition_by=["date_block_num"])
+    return spark.read.parquet(path)
+
+
+def _regressor(seed: int = 11):
+    from pyspark.ml.regression import GBTRegressor
+    return GBTRegressor(featuresCol="features", labelCol="item_cnt_month", maxIter=25, maxDepth=6,
+                        stepSize=0.2, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=seed, maxBins=64)
+
+
+def forecast_monthly_sales(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: clean daily rows, build and write the feature panel, hold out month 33
+    (validation RMSE against the naive last-month forecast is written), refit on months
+    12-33 and write one clipped forecast per request id."""
+    from pyspark.ml import Pipeline
+    from foldwise.operators.metrics import regression_metrics
+    from foldwise.operators.train import assemble
+
+    out_dir = out_dir or run_dir(spark, "forecast_monthly_sales")
+    panel = sales_feature_panel(spark, root, out_dir)
+    model_in = panel.fillna(-1.0, FEATURE_COLUMNS)
+    pipe = Pipeline(stages=[assemble(FEATURE_COLUMNS), _regressor()])
+    train = model_in.where(F.col("date_block_num").between(12, 32))
+    valid = model_in.where(F.col("date_block_num") == 33)
+    scored = pipe.fit(train).transform(valid).select(
+        "item_cnt_month", clip("prediction", 0.0, 20.0).alias("model"),
+        clip(F.col("lag_1"), 0.0, 20.0).alias("naive"))
+    report = (regression_metrics(scored, "item_cnt_month", "model").select(F.lit("model").alias("forecast"), "rmse")
+              .unionByName(regression_metrics(scored, "item_cnt_month", "naive")
+                           .select(F.lit("naive").alias("forecast"), "rmse")))
+    save_stage(report, join_path(out_dir, "validation_rmse"))
+    full = pipe.fit(model_in.where(F.col("date_block_num").between(12, 33)))
+    req = read_table(spark, root, "forecast_requests").select("ID", "shop_id", "item_id")
+    test = model_in.where(F.col("date_block_num") == FORECAST_MONTH)
+    pred = full.transform(test).select("shop_id", "item_id", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
+    sub = req.join(pred, PAIR, "left").select(
+        "ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month")).orderBy("ID")
+    path = join_path(out_dir, "submission")
+    save_stage(sub, path)
+    return spark.read.parquet(path).orderBy("ID")
