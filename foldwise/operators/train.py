@@ -122,3 +122,52 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 def pipeline(*stages) -> Pipeline:
     return Pipeline(stages=list(stages))
+
+
+def kappa_from_counts(counts, cuts) -> float:
+    """Quadratic kappa of right-closed bins of scores against labels, from rows of
+    ``(score, label, n)`` (a small aggregated table)."""
+    import numpy as np
+
+    s = np.array([r[0] for r in counts], dtype=float)
+    y = np.array([r[1] for r in counts], dtype=float)
+    n = np.array([r[2] for r in counts], dtype=float)
+    p = np.zeros_like(s)
+    for c in sorted(cuts):
+        p += (s > c)
+    tot = n.sum()
+    sy, sp = (n * y).sum(), (n * p).sum()
+    expected = (n * y * y).sum() + (n * p * p).sum() - 2 * sy * sp / tot
+    if expected == 0:
+        return 0.0
+    return 1.0 - (n * (y - p) ** 2).sum() / expected
+
+
+def optimize_cuts(df: DataFrame, score: str, label: str, start=(0.5, 1.5, 2.5), grid: int = 200,
+                  sweeps: int = 4) -> tuple[list[float], float, float]:
+    """Cut points on a continuous score that maximise quadratic kappa against an ordinal
+    label, by coordinate search from ``start``.
+
+    Scores are first rounded to a grid of ``grid`` steps between their min and max, so the
+    aggregated ``(score, label, count)`` table that the search evaluates is bounded by
+    ``grid x classes`` rows whatever the data size.  Returns (cuts, start kappa, kappa).
+    """
+    import numpy as np
+
+    lo, hi = df.agg(F.min(score), F.max(score)).collect()[0]
+    if lo is None or hi == lo:
+        return list(start), 0.0, 0.0
+    step = (hi - lo) / grid
+    binned = df.select(((F.round((F.col(score) - lo) / step)) * step + lo).alias("_s"), F.col(label).alias("_y"))
+    counts = [tuple(r) for r in binned.groupBy("_s", "_y").count().collect()]
+    cuts = list(start)
+    base = kappa_from_counts(counts, cuts)
+    candidates = np.unique(np.array([c[0] for c in counts]))
+    for _ in range(sweeps):
+        for i in range(len(cuts)):
+            lo_i = cuts[i - 1] if i > 0 else -np.inf
+            hi_i = cuts[i + 1] if i + 1 < len(cuts) else np.inf
+            options = [c for c in np.concatenate([candidates, [cuts[i]]]) if lo_i < c < hi_i]
+            best = max(options, key=lambda c: kappa_from_counts(counts, cuts[:i] + [float(c)] + cuts[i + 1:]))
+            cuts[i] = float(best)
+    return cuts, base, kappa_from_counts(counts, cuts)

@@ -333,3 +333,115 @@ def group_fold_assignment(spark: SparkSession, root: str, folds: int = 5) -> Dat
     """Five size-balanced folds over labelled sessions, each user in one fold."""
     lab = read_table(spark, root, "learner_labels").select(SESSION, USER)
     return group_kfold(lab, USER, folds, balanced=True).select(SESSION, USER, "fold")
+
+
+# ---------------------------------------------------------------- outcome model
+
+def _wide_prior_features(ev: DataFrame, sessions: DataFrame, queries: DataFrame) -> DataFrame:
+    """Per query session: earlier event counts per event code and earlier seconds per
+    non-assessment title, pivoted over sorted vocabularies (fixed, sorted column lists)."""
+    from foldwise.operators.clean import sanitize_names
+
+    per_code = (ev.groupBy(USER, SESSION, "event_code").agg(F.count_distinct(POS).alias("n"))
+                .join(sessions.select(SESSION, "start"), SESSION))
+    codes = H.prior_totals_long(per_code, queries, USER, "event_code", ["n"])
+    facts = (sessions.where(F.col("type") != "Assessment")
+             .select(USER, "title", "start", F.col("duration_s").cast("long").alias("secs")))
+    titles = H.prior_totals_long(facts, queries, USER, "title", ["secs"])
+    code_vocab = [r[0] for r in ev.select("event_code").distinct().orderBy("event_code").collect()]
+    title_vocab = [r[0] for r in facts.select("title").distinct().orderBy("title").collect()]
+    wc = codes.groupBy("query_id").pivot("event_code", code_vocab).agg(F.first("n_prior"))
+    wc = wc.toDF("query_id", *[f"code_{c}" for c in code_vocab])
+    wt = titles.groupBy("query_id").pivot("title", title_vocab).agg(F.first("secs_prior"))
+    wt = sanitize_names(wt.toDF("query_id", *[f"secs_{t}" for t in title_vocab]))
+    return queries.select("query_id").join(wc, "query_id", "left").join(wt, "query_id", "left")
+
+
+def outcome_features(spark: SparkSession, root: str, stage_dir: str) -> DataFrame:
+    """Training examples (attempted assessments of labelled users, train-mode history)
+    and one test row per unlabelled user with an assessment (the last one, test-mode
+    history), with history, type-count, event-code and title-time features."""
+    from foldwise.sources.tables import save_stage
+    from foldwise.workspace import join_path
+
+    ev = events(spark, root)
+    sessions = sessions_of(ev)
+    save_stage(sessions, join_path(stage_dir, "sessions"))
+    sessions = spark.read.parquet(join_path(stage_dir, "sessions"))
+    outcomes = outcomes_of(ev, sessions)
+    labels = read_table(spark, root, "learner_labels").select(USER).distinct()
+    train = history_of(outcomes, "train").join(labels, USER, "left_semi").withColumn("split", F.lit("train"))
+    last = Window.partitionBy(USER).orderBy(F.col("start").desc(), F.col(SESSION).desc())
+    test = (history_of(outcomes, "test").join(labels, USER, "left_anti")
+            .withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1).drop("_rn")
+            .withColumn("split", F.lit("test")))
+    rows = train.unionByName(test)
+    types = H.prior_type_counts(sessions, USER, SESSION_TYPES).select(
+        SESSION, "prior_events", *[f"prior_{t.lower()}" for t in SESSION_TYPES])
+    q = rows.select(USER, F.col(SESSION).alias("query_id"), "start")
+    wide = _wide_prior_features(ev, sessions, q).withColumnRenamed("query_id", SESSION)
+    title_codes = title_vocabulary(spark, root).where(F.col("kind") == "title").select(
+        F.col("value").alias("title"), F.col("code").alias("title_code"))
+    out = rows.join(types, SESSION, "left").join(wide, SESSION, "left").join(title_codes, "title", "left")
+    path = join_path(stage_dir, "features")
+    save_stage(out, path)
+    return spark.read.parquet(path)
+
+
+def run_outcome_model(spark: SparkSession, root: str, out_dir: str | None = None):
+    """Group-fold regression of the accuracy group, cut points tuned on out-of-fold
+    scores, and fold-averaged scores for the test rows.  Returns (features, oof, test
+    scores, cuts, kappa report)."""
+    from pyspark.ml.regression import GBTRegressor
+
+    from foldwise.operators import train as T
+    from foldwise.sources.tables import save_stage
+    from foldwise.workspace import join_path, run_dir
+
+    out_dir = out_dir or run_dir(spark, "predict_assessment_outcomes")
+    feats = outcome_features(spark, root, join_path(out_dir, "stage"))
+    skip = {SESSION, USER, "title", "split", "start", "type", "accuracy_group", "accuracy", "num_attempts",
+            "num_correct", "num_incorrect", "game_seconds", "events", "duration_s"}
+    cols = [c for c in feats.columns if c not in skip]
+    train = group_kfold(feats.where(F.col("split") == "train"), USER, 5, balanced=True)
+    save_stage(train.select(SESSION, USER, "fold"), join_path(out_dir, "folds"))
+    train = T.assemble(cols).transform(train.fillna(0.0, cols).withColumn("label", F.col("accuracy_group").cast("double")))
+    test = T.assemble(cols).transform(feats.where(F.col("split") == "test").fillna(0.0, cols))
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=25, maxDepth=4, stepSize=0.1, seed=3)
+    folds = [r[0] for r in train.select("fold").distinct().orderBy("fold").collect()]
+    fit = T.cross_fit(train, test, SESSION, "fold", gbt, lambda: F.col("prediction"),
+                      lambda d, g: M.regression_metrics(d, "label", "prediction", [g]).withColumnRenamed("rmse", "score"),
+                      "label", folds, parallelism=len(folds))
+    save_stage(fit.oof, join_path(out_dir, "oof"))
+    oof = spark.read.parquet(join_path(out_dir, "oof"))
+    cuts, start_kappa, kappa = T.optimize_cuts(oof, "prediction", "label")
+    report = spark.createDataFrame([(float(start_kappa), float(kappa), *[float(c) for c in cuts])],
+                                   "kappa_start_cuts double, kappa double, cut_1 double, cut_2 double, cut_3 double")
+    save_stage(report, join_path(out_dir, "oof_kappa"))
+    save_stage(feats, join_path(out_dir, "history_features"))
+    return feats, oof, fit.test, cuts, spark.read.parquet(join_path(out_dir, "oof_kappa")), out_dir
+
+
+def predict_assessment_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: one accuracy group (0-3) per unlabelled user's last assessment."""
+    from foldwise.functions.scalars import right_closed_bin
+    from foldwise.sources.tables import save_stage
+    from foldwise.workspace import join_path
+
+    feats, _, test_scores, cuts, _, out_dir = run_outcome_model(spark, root)
+    test_rows = feats.where(F.col("split") == "test").select(SESSION, USER)
+    out = test_rows.join(test_scores, SESSION, "left").select(
+        USER, right_closed_bin(F.coalesce(F.col("prediction"), F.lit(0.0)), cuts).cast("int").alias("accuracy_group"))
+    path = join_path(out_dir, "submission")
+    save_stage(out, path)
+    return spark.read.parquet(path)
+
+
+def optimize_ordinal_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Cut points on out-of-fold outcome scores that maximise quadratic kappa, starting
+    at 0.5, 1.5, 2.5; one row per cut with its start and tuned value, plus kappas."""
+    _, _, _, cuts, report, _ = run_outcome_model(spark, root)
+    r = report.collect()[0]
+    rows = [(i + 1, float(s), float(c), float(r["kappa_start_cuts"]), float(r["kappa"]))
+            for i, (s, c) in enumerate(zip((0.5, 1.5, 2.5), cuts))]
+    return spark.createDataFrame(rows, "cut int, start double, value double, kappa_start double, kappa double")
