@@ -60,8 +60,7 @@ def _cell(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        v = round(v, 6) + 0.0
-        return int(v) if v == int(v) and abs(v) < 1e15 else v
+        return float(v) + 0.0
     if hasattr(v, "tolist"):
         return tuple(_cell(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -71,9 +70,21 @@ def _cell(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(pdf) -> list[tuple]:
     pdf = pdf.astype(object).where(pdf.notna(), None)
-    return sorted((tuple(_cell(v) for v in r) for r in pdf.itertuples(index=False)), key=repr)
+    return sorted((tuple(_cell(v) for v in r) for r in pdf.itertuples(index=False)), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str):
@@ -82,4 +93,5 @@ def assert_same(spark_df, con, sql: str):
     assert list(a.columns) == list(b.columns)
     ra, rb = rows_of(a), rows_of(b)
     assert len(ra) == len(rb)
-    assert ra == rb
+    bad = [(x, y) for x, y in zip(ra, rb) if not _close(x, y)]
+    assert not bad, bad[:3]
