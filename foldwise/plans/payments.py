@@ -17,6 +17,7 @@ from foldwise.operators import clean as CL
 from foldwise.operators import encode as E
 from foldwise.operators import folds as V
 from foldwise.operators import metrics as M
+from foldwise.operators import neighbours as N
 from foldwise.operators import panel as P
 from foldwise.operators import profile as A
 from foldwise.operators.ordering import average_rank, null_safe_join
@@ -571,6 +572,48 @@ FROM pooled CROSS JOIN m
 """
 
 
+def knn_class_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per train payment and class (0, 1): sums of the 1, 2 and 3 smallest Euclidean
+    distances on C1..C4 (NULL as 0, min-max scaled over train; a constant column scales
+    to 0) to train payments of that class in other id-mod-5 folds."""
+    cols = C_COLUMNS[:4]
+    train = train_payments(spark, root).select(ID, "isFraud", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+    # One row of bounds; the scaled columns are then plain projections.
+    b = train.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    scaled = train.select(ID, "isFraud", *[
+        (F.lit(0.0) if b[f"hi_{c}"] == b[f"lo_{c}"]
+         else (F.col(c) - F.lit(b[f"lo_{c}"])) / F.lit(b[f"hi_{c}"] - b[f"lo_{c}"])).alias(c)
+        for c in cols])
+    scaled = scaled.withColumn("fold", F.pmod(F.col(ID), F.lit(FOLDS)).cast("int"))
+    return N.class_distance_sums(scaled, ID, cols, "isFraud", "fold", classes=[0, 1], k=3)
+
+
+# Brute force over all out-of-fold pairs: a statement of the result for small tables.
+KNN_CLASS_DISTANCE_SQL = """
+WITH t AS (SELECT TransactionID, isFraud, CAST(TransactionID % 5 AS INTEGER) AS fold,
+                  coalesce(C1, 0) AS c1, coalesce(C2, 0) AS c2, coalesce(C3, 0) AS c3, coalesce(C4, 0) AS c4
+           FROM card_txn_train),
+b AS (SELECT min(c1) l1, max(c1) h1, min(c2) l2, max(c2) h2, min(c3) l3, max(c3) h3, min(c4) l4, max(c4) h4 FROM t),
+s AS (SELECT TransactionID, isFraud, fold,
+             CASE WHEN h1 = l1 THEN 0.0 ELSE (c1 - l1) / (h1 - l1) END AS x1,
+             CASE WHEN h2 = l2 THEN 0.0 ELSE (c2 - l2) / (h2 - l2) END AS x2,
+             CASE WHEN h3 = l3 THEN 0.0 ELSE (c3 - l3) / (h3 - l3) END AS x3,
+             CASE WHEN h4 = l4 THEN 0.0 ELSE (c4 - l4) / (h4 - l4) END AS x4
+      FROM t CROSS JOIN b),
+p AS (SELECT a.TransactionID, o.isFraud AS cls,
+             sqrt((a.x1 - o.x1) ^ 2 + (a.x2 - o.x2) ^ 2 + (a.x3 - o.x3) ^ 2 + (a.x4 - o.x4) ^ 2) AS d
+      FROM s a JOIN s o ON a.fold <> o.fold),
+r AS (SELECT *, row_number() OVER (PARTITION BY TransactionID, cls ORDER BY d) AS j FROM p),
+c AS (SELECT TransactionID, cls, j, sum(d) OVER (PARTITION BY TransactionID, cls ORDER BY j) AS cum FROM r WHERE j <= 3)
+SELECT s.TransactionID,
+  max(CASE WHEN cls = 0 AND j = 1 THEN cum END) AS d_0_1, max(CASE WHEN cls = 0 AND j = 2 THEN cum END) AS d_0_2,
+  max(CASE WHEN cls = 0 AND j = 3 THEN cum END) AS d_0_3, max(CASE WHEN cls = 1 AND j = 1 THEN cum END) AS d_1_1,
+  max(CASE WHEN cls = 1 AND j = 2 THEN cum END) AS d_1_2, max(CASE WHEN cls = 1 AND j = 3 THEN cum END) AS d_1_3
+FROM s LEFT JOIN c ON c.TransactionID = s.TransactionID
+GROUP BY s.TransactionID
+"""
+
+
 def card_split_overlap(spark: SparkSession, root: str) -> DataFrame:
     """card1 values present in both splits, with row counts per split (a leakage check)."""
     p = pooled_payments(spark, root)
