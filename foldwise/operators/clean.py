@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from foldwise.functions.scalars import clip as clip_col
 from foldwise.functions.scalars import map_values
+from foldwise.operators.ordering import attach_row
 
 
 def select_features(df: DataFrame, include: Sequence[str] | None = None,
@@ -100,7 +101,8 @@ def fill_constant(df: DataFrame, value, cols: Sequence[str] | None = None,
 def impute(df: DataFrame, stats_from: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
     """Fill NULLs with the exact ``mean`` or ``median`` of ``stats_from`` (e.g. train).
 
-    The statistics form a one-row table joined to every row, so nothing reaches the driver.
+    The statistics form a one-row aggregate attached to every row, so nothing reaches the
+    driver.
     """
     aggs = []
     for c, how in strategies.items():
@@ -111,7 +113,7 @@ def impute(df: DataFrame, stats_from: DataFrame, strategies: Mapping[str, str])
         else:
             raise ValueError(how)
     stats = stats_from.agg(*aggs)
-    out = df.crossJoin(F.broadcast(stats))
+    out = attach_row(df, stats)
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_fw_fill_{c}")) for c in strategies})
     return out.drop(*[f"_fw_fill_{c}" for c in strategies])
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import null_safe_join
+from foldwise.operators.ordering import attach_row, null_safe_join
 
 
 def frequency_encode(df: DataFrame, cols: Sequence[str], count_null: bool = True,
@@ -143,8 +143,8 @@ def oof_mean_encode(df: DataFrame, key: str, value: str, fold: str, name: str,
     t = df.agg(F.sum(value).alias("_fw_ts"), F.count(value).alias("_fw_tn"))
     out = (df.join(c.where(F.col(key).isNotNull()), key, "left")
              .join(cf.where(F.col(key).isNotNull()), [key, fold], "left")
-             .join(F.broadcast(f), fold, "left")
-             .crossJoin(F.broadcast(t)))
+             .join(F.broadcast(f), fold, "left"))
+    out = attach_row(out, t)
     n_other = F.col("_fw_cn") - F.coalesce(F.col("_fw_cfn"), F.lit(0))
     s_other = F.col("_fw_cs") - F.coalesce(F.col("_fw_cfs"), F.lit(0.0))
     if fallback == "other_folds":
@@ -173,7 +173,7 @@ def transfer_fold_encoding(train: DataFrame, test: DataFrame, key: str, value: s
     s_other = F.col("_fw_cs") - F.coalesce(F.col("_fw_cfs"), F.lit(0.0))
     enc = per_fold.groupBy(key).agg(F.avg(F.when(n_other > 0, s_other / n_other)).alias("_fw_enc"))
     t = train.agg(F.avg(value).alias("_fw_mean"))
-    out = test.join(enc, key, "left").crossJoin(F.broadcast(t))
+    out = attach_row(test.join(enc, key, "left"), t)
     return out.withColumn(name, F.coalesce(F.col("_fw_enc"), F.col("_fw_mean"))).drop("_fw_enc", "_fw_mean")
 
 
@@ -195,7 +195,7 @@ def standardize(df: DataFrame, train: DataFrame, cols: dict[str, str], skew_thre
                  F.avg(x).alias(f"_fw_m0_{c}"), F.stddev_samp(x).alias(f"_fw_s0_{c}"),
                  F.avg(F.log1p(x)).alias(f"_fw_m1_{c}"), F.stddev_samp(F.log1p(x)).alias(f"_fw_s1_{c}")]
     stats = train.agg(*aggs)
-    out = df.crossJoin(F.broadcast(stats))
+    out = attach_row(df, stats)
     for c, name in cols.items():
         logged = F.coalesce(F.col(f"_fw_sk_{c}") > skew_threshold, F.lit(False))
         x = F.when(logged, F.log1p(F.col(c).cast("double"))).otherwise(F.col(c).cast("double"))
@@ -211,7 +211,7 @@ def minmax_scale(df: DataFrame, col: str, name: str, by: Sequence[str] = (),
     a constant group gives 0."""
     src = fit_on if fit_on is not None else df
     stats = src.groupBy(*by).agg(F.min(col).alias("_fw_lo"), F.max(col).alias("_fw_hi"))
-    out = df.join(stats, list(by), "left") if by else df.crossJoin(F.broadcast(stats))
+    out = df.join(stats, list(by), "left") if by else attach_row(df, stats)
     span = F.col("_fw_hi") - F.col("_fw_lo")
     scaled = F.when(span == 0, F.lit(0.0)).otherwise((F.col(col) - F.col("_fw_lo")) / span)
     return out.withColumn(name, scaled).drop("_fw_lo", "_fw_hi")

@@ -30,10 +30,19 @@ def _default_buckets(df: DataFrame) -> int:
     return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row table (a global aggregate) to each row of ``df``.
+
+    Each column becomes a scalar subquery, so no join is planned; Spark merges scalar
+    subqueries over the same aggregate and computes it once."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of each key column."""
+    """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of each key column.
+    With no keys ``right`` must be a one-row table, whose columns are attached."""
     if not keys:
-        return left.crossJoin(right)
+        return attach_row(left, right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.ordering import null_safe_join
 
+_SALT = "_fw_salt"
+
 
 def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str] | str, marker: str | None = None) -> DataFrame:
     """Left join of a dimension or optional 0/1-row side table, with a presence marker."""
@@ -49,25 +51,41 @@ def seen_in_other_split(df: DataFrame, col: str, split_col: str = "split", name:
     return out.withColumn(name, (other > 0).cast("int")).drop("_fw_splits")
 
 
-def active_grid(df: DataFrame, period: str, row_key: str, col_key: str) -> DataFrame:
+def period_product(cols: DataFrame, rows: DataFrame, period: str, col_key: str,
+                    buckets: int | None = None) -> DataFrame:
+    """Equi-join of ``cols`` and ``rows`` on ``period`` spread over ``period x bucket`` keys.
+
+    A join on the period alone has as many keys as periods, so a few tasks would build
+    the whole product.  Column keys are hashed into ``buckets`` and the (smaller) row
+    keys are copied once per bucket; each period's product is then built by ``buckets``
+    tasks.  When the copied side is small Spark still broadcasts it.
+    """
+    n = buckets or max(1, int(cols.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    c = cols.withColumn(_SALT, F.pmod(F.xxhash64(col_key), F.lit(n)).cast("int"))
+    r = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return c.join(r, [period, _SALT], "inner").drop(_SALT)
+
+
+def active_grid(df: DataFrame, period: str, row_key: str, col_key: str,
+                buckets: int | None = None) -> DataFrame:
     """Per period: every ``row_key`` active that period times every ``col_key`` active
-    that period.  It is an equi-join on the period; the per-period row keys are small and
-    Spark broadcasts them when their measured size allows."""
+    that period, as a salted equi-join on the period (row keys are the smaller side)."""
     rows = df.select(period, row_key).distinct()
     cols = df.select(period, col_key).distinct()
-    return cols.join(rows, [period], "inner").select(period, row_key, col_key)
+    return period_product(cols, rows, period, col_key, buckets).select(period, row_key, col_key)
 
 
 def full_grid(periods: DataFrame, row_keys: DataFrame, col_keys: DataFrame, period: str) -> DataFrame:
     """Every period times every row key times every column key.
 
     Periods are attached to both key sets by generators, and the two sets then meet in
-    an equi-join on the period, so no unkeyed product is planned.
+    a salted equi-join on the period, so no unkeyed product is planned and each period's
+    product is split over many tasks.
     """
     p = periods.select(period)
     r = _with_periods(row_keys, p, period)
     c = _with_periods(col_keys, p, period)
-    return c.join(r, [period], "inner")
+    return period_product(c, r, period, col_keys.columns[0])
 
 
 def _with_periods(keys: DataFrame, periods: DataFrame, period: str) -> DataFrame:

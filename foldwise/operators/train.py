@@ -120,6 +120,41 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def importance_summary(spark, models: Sequence, features: Sequence[str]) -> DataFrame:
+    """Impurity importance of each feature per fold model, summarised over folds:
+    ``(feature, mean_importance, std_importance, folds_used, rank)``; rank 1 is the
+    strongest (ties broken by name).  ``folds_used`` counts models that split on it.
+
+    Importances are model metadata (one number per feature and model), so they are read
+    from the fitted models, not from the data."""
+    per = [[float(v) for v in m.featureImportances.toArray()] for m in models]
+    rows = []
+    for j, name in enumerate(features):
+        vals = [imp[j] for imp in per]
+        mean = sum(vals) / len(vals)
+        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        rows.append((name, mean, std, sum(1 for v in vals if v > 0)))
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(ranked)],
+                                 "feature string, mean_importance double, std_importance double, "
+                                 "folds_used int, rank int")
+
+
+def boosting_curve(train: DataFrame, fold_col: str, folds: Sequence[int], models: Sequence) -> DataFrame:
+    """Validation loss of each fold's boosted model after every iteration:
+    ``(fold, iteration, loss)`` with 1-based iterations, plus ``fold = -1`` holding the
+    mean over folds.  Each fold's losses come from one distributed pass over its rows."""
+    spark = train.sparkSession
+    rows = []
+    for f, model in zip(folds, models):
+        losses = model.evaluateEachIteration(train.where(F.col(fold_col) == f))
+        rows += [(int(f), i + 1, float(v)) for i, v in enumerate(losses)]
+    per = spark.createDataFrame(rows, "fold int, iteration int, loss double")
+    mean = per.groupBy("iteration").agg(F.avg("loss").alias("loss")).select(
+        F.lit(-1).alias("fold"), "iteration", "loss")
+    return per.unionByName(mean)
+
+
 def pipeline(*stages) -> Pipeline:
     return Pipeline(stages=list(stages))
 

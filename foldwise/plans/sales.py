@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.scalars import clip, days_in_month, month_of_year, months_since, parse_day_month_year
 from foldwise.operators import clean as C
 from foldwise.operators import panel as P
-from foldwise.operators.relational import active_grid
+from foldwise.operators.relational import active_grid, period_product
 from foldwise.sources.tables import read_table, save_stage
 from foldwise.workspace import join_path, run_dir
 
@@ -179,7 +179,7 @@ def full_monthly_grid(spark: SparkSession, root: str, months: int = 34) -> DataF
     month_seq = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("date_block_num")
     shop_months = shops.select("shop_id", month_seq)
     item_months = items.select("item_id", month_seq)
-    grid = item_months.join(shop_months, ["date_block_num"], "inner")
+    grid = period_product(item_months, shop_months, "date_block_num", "item_id")
     totals = monthly_totals(clean)
     return grid.join(totals, KEYS, "left").select(
         *KEYS, F.coalesce(F.col("_units"), F.lit(0.0)).alias("item_cnt_month"))
@@ -424,10 +424,10 @@ def role_of_month(m) -> F.Column:
 def sales_time_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Role of each month 0-34 (warm-up, train, validation, test) with its row count."""
     grid_rows = _grid(spark, root).groupBy("date_block_num").agg(F.count(F.lit(1)).alias("n"))
-    req = read_table(spark, root, "forecast_requests").agg(F.count(F.lit(1)).alias("n_req"))
+    n_req = read_table(spark, root, "forecast_requests").select(F.count(F.lit(1))).scalar()
     months = spark.range(0, FORECAST_MONTH + 1).select(F.col("id").cast("int").alias("date_block_num"))
-    out = months.join(grid_rows, "date_block_num", "left").crossJoin(F.broadcast(req))
-    rows = F.when(F.col("date_block_num") == FORECAST_MONTH, F.col("n_req")).otherwise(F.coalesce("n", F.lit(0)))
+    out = months.join(grid_rows, "date_block_num", "left")
+    rows = F.when(F.col("date_block_num") == FORECAST_MONTH, n_req).otherwise(F.coalesce("n", F.lit(0)))
     return out.select("date_block_num", role_of_month("date_block_num").alias("role"),
                       rows.cast("long").alias("rows"))
 
