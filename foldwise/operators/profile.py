@@ -62,6 +62,19 @@ def column_profile(df: DataFrame, order_by: str, cols: Sequence[str] | None = No
                       F.coalesce(F.col("entropy"), F.lit(0.0)).alias("entropy"))
 
 
+def ecdf(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Empirical CDF per group: ``(by..., value, count, ecdf)`` with one row per distinct
+    non-NULL value, ``ecdf`` being the share of the group's values at or below it.
+
+    Rows are first reduced to counts per distinct value; the running counts come from the
+    bucketed global order, so no group is ever sorted in one task."""
+    vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("count"))
+    cum = with_prefix_sums(vc, value, ["count"], by, inclusive=True)
+    totals = vc.groupBy(*by).agg(F.sum("count").alias("_fw_total"))
+    out = null_safe_join(cum, totals, list(by))
+    return out.select(*by, value, "count", (F.col("count_cum") / F.col("_fw_total")).alias("ecdf"))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = (),
                     few_groups: bool = True, prefix: str = "q") -> DataFrame:
     """Exact quantiles with linear interpolation at position ``p (n - 1)``, per group.

@@ -139,6 +139,38 @@ FROM w WHERE num_attempts > 0
 """
 
 
+TITLE_HISTORY_COLUMNS = ["prior_title_sessions", "prior_title_correct", "prior_title_incorrect",
+                         "prior_title_accuracy", "prior_title_group"]
+
+
+def prior_accuracy_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Attempted assessments with the user's earlier outcomes on the same assessment
+    title: how often they took it, their correct and incorrect attempts there and their
+    mean accuracy and accuracy group.  Only strictly earlier history sessions count (the
+    same history as the all-title features), so no outcome leaks into its own row."""
+    ev = events(spark, root)
+    outcomes = outcomes_of(ev, sessions_of(ev))
+    hist = outcomes.where(F.col("events") > 1)
+    out = H.prior_title_outcomes(hist, USER).where(F.col("num_attempts") > 0)
+    return out.select(SESSION, USER, "title", "accuracy_group", *TITLE_HISTORY_COLUMNS)
+
+
+PRIOR_ACCURACY_BY_TITLE_SQL = f"""
+WITH h AS (SELECT * FROM ({OUTCOMES_SQL}) WHERE events > 1),
+w AS (SELECT *, count(*) OVER p AS prior_title_sessions,
+  coalesce(sum(num_correct) OVER p, 0) AS prior_title_correct,
+  coalesce(sum(num_incorrect) OVER p, 0) AS prior_title_incorrect,
+  coalesce(avg(accuracy) OVER p, 0.0) AS prior_title_accuracy,
+  coalesce(avg(accuracy_group) OVER p, 0.0) AS prior_title_group
+  FROM h WINDOW p AS (PARTITION BY installation_id, title ORDER BY start, game_session
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT game_session, installation_id, title, accuracy_group, CAST(prior_title_sessions AS BIGINT) AS prior_title_sessions,
+  CAST(prior_title_correct AS BIGINT) AS prior_title_correct, CAST(prior_title_incorrect AS BIGINT) AS prior_title_incorrect,
+  prior_title_accuracy, prior_title_group
+FROM w WHERE num_attempts > 0
+"""
+
+
 def _emitted(spark: SparkSession, root: str):
     ev = events(spark, root)
     sessions = sessions_of(ev)

@@ -614,6 +614,23 @@ GROUP BY s.TransactionID
 """
 
 
+def amount_ecdf_by_split(spark: SparkSession, root: str) -> DataFrame:
+    """Empirical CDF of payment amount in train and in test at each distinct amount: the
+    two curves whose largest gap is the drift statistic."""
+    return A.ecdf(pooled_payments(spark, root).select("split", "TransactionAmt"), "TransactionAmt", ["split"])
+
+
+AMOUNT_ECDF_BY_SPLIT_SQL = f"""
+WITH pooled AS ({POOLED_SQL}),
+c AS (SELECT split, TransactionAmt, count(*) AS count FROM pooled WHERE TransactionAmt IS NOT NULL
+      GROUP BY split, TransactionAmt)
+SELECT split, TransactionAmt, count,
+  sum(count) OVER (PARTITION BY split ORDER BY TransactionAmt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    / sum(count) OVER (PARTITION BY split) AS ecdf
+FROM c
+"""
+
+
 def card_split_overlap(spark: SparkSession, root: str) -> DataFrame:
     """card1 values present in both splits, with row counts per split (a leakage check)."""
     p = pooled_payments(spark, root)
