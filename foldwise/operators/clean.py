@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from foldwise.functions.scalars import clip as clip_col
 from foldwise.functions.scalars import map_values
 from foldwise.operators.ordering import attach_row
+from foldwise.operators.profile import exact_quantiles
 
 
 def select_features(df: DataFrame, include: Sequence[str] | None = None,
@@ -61,12 +62,13 @@ def repair_with_median(df: DataFrame, col: str, keys: Sequence[str]) -> DataFram
     """Replace negative ``col`` values by the exact median of the positive values of the
     same ``keys`` group; rows whose group has no positive value are dropped.
 
-    Only groups that contain a negative value are aggregated, so the exact median never
-    has to hold a large, healthy group in memory.
+    Only groups that contain a negative value are aggregated, and the median comes from
+    counts per distinct value with running sums, so even a hot group is never buffered.
     """
     bad_keys = df.where(F.col(col) < 0).select(*keys).distinct()
-    medians = (df.where(F.col(col) > 0).join(bad_keys, list(keys), "left_semi")
-               .groupBy(*keys).agg(F.median(col).alias("_fw_median")))
+    positive = df.where(F.col(col) > 0).join(bad_keys, list(keys), "left_semi")
+    medians = exact_quantiles(positive, col, [0.5], list(keys), few_groups=False).select(
+        *keys, F.col("q0").alias("_fw_median"))
     neg = (df.where(F.col(col) < 0).join(medians, list(keys), "inner")
            .withColumn(col, F.col("_fw_median")).drop("_fw_median"))
     return df.where(~(F.col(col) < 0) | F.col(col).isNull()).unionByName(neg)
@@ -104,16 +106,17 @@ def impute(df: DataFrame, stats_from: DataFrame, strategies: Mapping[str, str])
     The statistics form a one-row aggregate attached to every row, so nothing reaches the
     driver.
     """
-    aggs = []
+    out, aggs = df, []
     for c, how in strategies.items():
         if how == "mean":
             aggs.append(F.avg(c).alias(f"_fw_fill_{c}"))
         elif how == "median":
-            aggs.append(F.median(c).alias(f"_fw_fill_{c}"))
+            med = exact_quantiles(stats_from.select(c), c, [0.5]).select(F.col("q0").alias(f"_fw_fill_{c}"))
+            out = attach_row(out, med)
         else:
             raise ValueError(how)
-    stats = stats_from.agg(*aggs)
-    out = attach_row(df, stats)
+    if aggs:
+        out = attach_row(out, stats_from.agg(*aggs))
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_fw_fill_{c}")) for c in strategies})
     return out.drop(*[f"_fw_fill_{c}" for c in strategies])
 

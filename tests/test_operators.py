@@ -115,3 +115,19 @@ def test_ks_statistic(spark):
 def test_geometric_blend(spark):
     df = spark.createDataFrame([(0.25, 1.0), (0.0, 1.0)], "a double, b double")
     assert [r[0] for r in df.select(blend_columns(["a", "b"], "geometric")).collect()] == [0.5, 0.0]
+
+
+def test_impute_mean_and_exact_median(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0), (2, None, None), (3, 4.0, 10.0), (4, 10.0, None)],
+                               "id int, a double, b double")
+    out = clean.impute(df, df, {"a": "median", "b": "mean"}).orderBy("id").collect()
+    assert [r["a"] for r in out] == [1.0, 4.0, 4.0, 10.0]
+    assert [r["b"] for r in out] == [2.0, 6.0, 10.0, 6.0]
+
+
+def test_repair_with_median_interpolates_and_drops_hopeless_groups(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (1, -1.0), (1, None), (2, -5.0), (3, 7.0)], "k int, p double")
+    out = sorted((r["k"], r["p"]) for r in clean.repair_with_median(df, "p", ["k"]).collect()
+                 if r["p"] is not None)
+    assert out == [(1, 2.0), (1, 3.0), (1, 4.0), (3, 7.0)]
+    assert clean.repair_with_median(df, "p", ["k"]).where("p IS NULL").count() == 1
