@@ -15,7 +15,7 @@ from foldwise.operators import clean as C
 from foldwise.operators import panel as P
 from foldwise.operators.relational import active_grid, period_product
 from foldwise.sources.tables import read_table, save_stage
-from foldwise.workspace import join_path, run_dir
+from foldwise.workspace import checkpoint_root, join_path, run_dir
 
 KEYS = ["date_block_num", "shop_id", "item_id"]
 PAIR = ["shop_id", "item_id"]
@@ -248,7 +248,10 @@ GROUP_MEANS = {
 def lagged_group_mean_units(spark: SparkSession, root: str) -> DataFrame:
     """Previous month's mean clipped units per month, item, shop, category and
     shop-category, attached only where the pair had a grid row the month before."""
-    grid = _grid(spark, root)
+    # Six consumers read the grid (the rows and five group means): build it once in the
+    # shared checkpoint folder instead of re-running the cleaning for each.
+    checkpoint_root(spark)
+    grid = _grid(spark, root).checkpoint()
     out = P.lagged_group_means(grid, PAIR, "date_block_num", "item_cnt_month", GROUP_MEANS)
     return out.select(*KEYS, *[f"{g}_mean_lag_1" for g in GROUP_MEANS])
 
@@ -528,7 +531,9 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
            .select(F.lit(FORECAST_MONTH).alias("date_block_num"), "shop_id", "item_id")
            .join(items.select("item_id", "item_category_id"), "item_id", "left")
            .select(*KEYS, "item_category_id", F.lit(None).cast("double").alias("item_cnt_month")))
-    panel = grid.unionByName(req)
+    # The panel feeds the lags and five group means: build it once in the checkpoint folder.
+    checkpoint_root(spark)
+    panel = grid.unionByName(req).checkpoint()
     panel = P.period_lags(panel, PAIR, "date_block_num", "item_cnt_month", LAGS, prefix="lag_")
     panel = P.lagged_group_means(panel, PAIR, "date_block_num", "item_cnt_month", GROUP_MEANS)
     panel = _age(_recency(panel))
