@@ -52,6 +52,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _sort_number(df: DataFrame, key: str) -> Column:
+    """A double that never decreases along the order of ``key``.
+
+    Numbers are cast; text maps to its first six UTF-8 bytes read as a big-endian
+    number (48 bits, exact in a double), which follows Spark's byte-wise string order;
+    texts sharing those bytes share the number and so land in the same range."""
+    if isinstance(df.schema[key].dataType, T.StringType):
+        head = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), 1, 6)), 12, "0")
+        return F.when(F.col(key).isNotNull(), F.conv(head, 16, 10).cast("double"))
+    return F.col(key).cast("double")
+
+
 def assign_buckets(df: DataFrame, key: str, partition_cols: Sequence[str] = (),
                    buckets: int | None = None) -> DataFrame:
     """Add ``_fw_bucket``: the index of the quantile range of ``key`` within its group.
@@ -62,7 +74,8 @@ def assign_buckets(df: DataFrame, key: str, partition_cols: Sequence[str] = (),
     """
     n = buckets or _default_buckets(df)
     probs = [i / n for i in range(1, n)]
-    agg = F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias(_BOUNDS)
+    k = _sort_number(df, key)
+    agg = F.percentile_approx(k, probs, 10000).alias(_BOUNDS)
     spark = df.sparkSession
     if partition_cols:
         rows = df.groupBy(*partition_cols).agg(agg).collect()
@@ -75,7 +88,6 @@ def assign_buckets(df: DataFrame, key: str, partition_cols: Sequence[str] = (),
     else:
         row = df.agg(agg).collect()[0]
         withb = df.withColumn(_BOUNDS, F.lit(row[0]).cast(T.ArrayType(T.DoubleType())))
-    k = F.col(key).cast("double")
     bucket = F.coalesce(F.size(F.filter(F.col(_BOUNDS), lambda b: b < k)), F.lit(0))
     return withb.withColumn(_BKT, F.when(k.isNull(), F.lit(0)).otherwise(bucket)).drop(_BOUNDS)
 
@@ -93,7 +105,7 @@ def _bucket_offsets(bucketed: DataFrame, partition_cols: Sequence[str], sums: di
 def with_row_number(df: DataFrame, order_cols: Sequence[str | Column], key: str, name: str = "pos",
                     partition_cols: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Add a 0-based position of each row in the order ``order_cols`` (ascending on the
-    numeric primary ``key``, NULLs first), counted within ``partition_cols``."""
+    primary ``key``, NULLs first), counted within ``partition_cols``."""
     b = assign_buckets(df, key, partition_cols, buckets)
     w = Window.partitionBy(*partition_cols, _BKT).orderBy(*order_cols)
     local = b.withColumn("_fw_ln", F.row_number().over(w) - 1)
@@ -121,13 +133,13 @@ def with_prefix_sums(df: DataFrame, key: str, value_cols: Sequence[str], partiti
 
 
 def average_rank(df: DataFrame, col: str, name: str, partition_cols: Sequence[str] = (),
-                 method: str = "average") -> DataFrame:
+                 method: str = "average", buckets: int | None = None) -> DataFrame:
     """Rank of ``col`` from 1 (ascending): ``average`` gives ties their mean rank,
     ``dense`` numbers distinct values.  NULLs get a NULL rank."""
     vals = (df.where(F.col(col).isNotNull()).groupBy(*partition_cols, col)
             .agg(F.count(F.lit(1)).alias("_fw_n"))
             .withColumn("_fw_one", F.lit(1)))
-    cum = with_prefix_sums(vals, col, ["_fw_n", "_fw_one"], partition_cols, inclusive=False)
+    cum = with_prefix_sums(vals, col, ["_fw_n", "_fw_one"], partition_cols, inclusive=False, buckets=buckets)
     if method == "average":
         rank = F.col("_fw_n_cum") + (F.col("_fw_n") + 1) / 2.0
     elif method == "dense":

@@ -180,6 +180,36 @@ SELECT TransactionID, {UID_SQL} AS uid, {UID2_SQL} AS uid2, {UID3_SQL} AS uid3 F
 """
 
 
+INTERACTION_KEYS = {"card1_addr1": ("card1", "addr1"), "card1_email": ("card1", "P_emaildomain")}
+
+
+def card_key_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Combined keys of card with billing address and with purchaser domain (parts
+    joined by ``_``, a missing part read as ``nan``), each with a pooled zero-based code
+    in code-point order of the key text: one row per payment and key.
+
+    Codes come from a distributed dense rank, so even a vocabulary of millions of keys is
+    never sorted in one task."""
+    p = pooled_payments(spark, root)
+    keys = p.select(ID, "split", *[S.composite_key(*parts).alias(name) for name, parts in INTERACTION_KEYS.items()])
+    long = A.to_long(keys, [ID, "split"], list(INTERACTION_KEYS), as_text=True)
+    vocab = average_rank(long.select("column", "value").distinct(), "value", "_fw_rank", ["column"], method="dense")
+    codes = vocab.select("column", "value", (F.col("_fw_rank") - 1).cast("int").alias("code"))
+    return long.join(codes, ["column", "value"]).select(ID, "split", "column", "value", "code")
+
+
+CARD_KEY_INTERACTIONS_SQL = f"""
+WITH pooled AS ({POOLED_SQL}),
+long AS (SELECT TransactionID, split, 'card1_addr1' AS "column", {_key_sql("card1", "addr1")} AS value FROM pooled
+         UNION ALL
+         SELECT TransactionID, split, 'card1_email' AS "column", {_key_sql("card1", "P_emaildomain")} AS value FROM pooled),
+v AS (SELECT DISTINCT "column", value FROM long),
+c AS (SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INTEGER) AS code FROM v)
+SELECT l.TransactionID, l.split, l."column", l.value, c.code
+FROM long l JOIN c ON c."column" = l."column" AND c.value = l.value
+"""
+
+
 def mask_unstable_card_values(spark: SparkSession, root: str) -> DataFrame:
     """card1 kept only when it occurs in both splits and at least three times overall."""
     out = E.mask_unstable(pooled_payments(spark, root).select(ID, "split", "card1"), "card1", "split", "card1_stable")

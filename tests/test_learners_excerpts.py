@@ -51,3 +51,14 @@ def test_token_encoding_has_fixed_length(spark, odd_dir):
     for r in out:
         assert len(r["input_ids"]) == 314 and len(r["attention_mask"]) == 314
         assert sum(r["attention_mask"]) == min(r["n_tokens"], 312) + 2
+
+
+def test_excerpt_sample_is_exact_seeded_and_stable(spark, small_dir):
+    all_ids = {r["id"] for r in X.excerpts(spark, small_dir).select("id").collect()}
+    a = [r["id"] for r in X.excerpt_sample(spark, small_dir, n=25, seed=1).collect()]
+    b = [r["id"] for r in X.excerpt_sample(spark, small_dir, n=25, seed=1).collect()]
+    c = {r["id"] for r in X.excerpt_sample(spark, small_dir, n=25, seed=2).collect()}
+    assert len(a) == 25 and len(set(a)) == 25 and set(a) <= all_ids
+    assert sorted(a) == sorted(b)
+    assert c != set(a)
+    assert X.excerpt_sample(spark, small_dir, n=len(all_ids) + 10, seed=1).count() == len(all_ids)

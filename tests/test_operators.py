@@ -131,3 +131,13 @@ def test_repair_with_median_interpolates_and_drops_hopeless_groups(spark):
                  if r["p"] is not None)
     assert out == [(1, 2.0), (1, 3.0), (1, 4.0), (3, 7.0)]
     assert clean.repair_with_median(df, "p", ["k"]).where("p IS NULL").count() == 1
+
+
+def test_dense_rank_of_text_follows_byte_order(spark):
+    # Shared six-byte heads, non-ASCII text, an empty string and a NULL.
+    words = ["abcdefZ", "abcdefA", "abcdef", "abc", "", "zeta", "Zeta", "émile", "ébène", "日本", None, "abc"]
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, w string")
+    out = {r["i"]: r["r"] for r in ordering.average_rank(df, "w", "r", method="dense", buckets=3).collect()}
+    ordered = sorted({w for w in words if w is not None}, key=lambda w: w.encode("utf-8"))
+    for i, w in enumerate(words):
+        assert out[i] == (None if w is None else ordered.index(w) + 1), (w, out[i])

@@ -19,7 +19,7 @@ NAMES = [
     "sigma_outlier_counts", "column_profile", "device_value_counts", "describe_by_class",
     "amount_histogram_by_class", "box_stats_by_product", "time_series_folds", "ordered_holdout_split",
     "amount_auc_by_product", "fraud_binary_losses", "blend_predictions", "rank_blend", "prediction_agreement",
-    "knn_class_distance", "amount_ecdf_by_split",
+    "knn_class_distance", "amount_ecdf_by_split", "card_key_interactions",
 ]
 
 
