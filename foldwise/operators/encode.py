@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import attach_row, null_safe_join
+from foldwise.operators.ordering import attach_row, average_rank, null_safe_join
 
 
 def frequency_encode(df: DataFrame, cols: Sequence[str], count_null: bool = True,
@@ -42,13 +42,14 @@ def label_vocabulary(df: DataFrame, cols: Sequence[str], null_text: str = "nan")
     """Pooled vocabulary ``(column, value, code)``: distinct texts sorted by code point and
     numbered from 0, NULL read as ``null_text``.
 
-    The window is partitioned by column, so one task holds one column's vocabulary.
+    Codes are a distributed dense rank (ranges of the sorted texts, numbered in parallel),
+    so a vocabulary of millions of values is never sorted in one task.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias("value"))
         for c in cols])).alias("kv")).select("kv.column", "kv.value").distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranked = average_rank(long, "value", "_fw_rank", ["column"], method="dense")
+    return ranked.select("column", "value", (F.col("_fw_rank") - 1).cast("int").alias("code"))
 
 
 def label_encode_long(df: DataFrame, id_col: str, cols: Sequence[str], vocab: DataFrame,
