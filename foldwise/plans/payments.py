@@ -776,15 +776,19 @@ def correlated_feature_pairs(spark: SparkSession, root: str, threshold: float =
     imputation (negative correlation never qualifies; constant columns give no pair).
 
     Each imputed matrix goes through one distributed covariance pass
-    (``pyspark.ml.stat.Correlation``); only the 29 x 29 result reaches the driver.
+    (``pyspark.ml.stat.Correlation``); only the fill values and the 29 x 29 result reach
+    the driver.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
     train = train_payments(spark, root).select(*CORR_COLUMNS)
     med = A.exact_quantiles(A.to_long(train, [], CORR_COLUMNS), "value", [0.5], ["column"]).select("column", "q0")
-    means = {c: A.scalar(train, F.avg(c)) for c in CORR_COLUMNS}
-    medians = {c: A.scalar(med.where(F.col("column") == c), F.first("q0")) for c in CORR_COLUMNS}
+    # One fill value per column (29 numbers each), read once rather than as 58 subqueries.
+    mean_row = train.agg(*[F.avg(c).alias(c) for c in CORR_COLUMNS]).first()
+    med_rows = {r["column"]: r["q0"] for r in med.collect()}
+    means = {c: F.lit(mean_row[c]).cast("double") for c in CORR_COLUMNS}
+    medians = {c: F.lit(med_rows.get(c)).cast("double") for c in CORR_COLUMNS}
     matrices = {}
     for name, fill in (("r_mean", means), ("r_median", medians)):
         filled = train.select(*[F.coalesce(F.col(c), fill[c]).alias(c) for c in CORR_COLUMNS])
