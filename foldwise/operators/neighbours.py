@@ -22,7 +22,8 @@ The search runs on a grid that widens in rounds:
    every question.
 
 Dense regions settle in the first, narrow rounds with few candidates each; only sparse
-questions reach the wide rounds.  Each round's open questions are checkpointed, which
+questions reach the wide rounds.  Doubling the width per round multiplies a cell's volume
+by ``2 ** dims``, so the candidates a question meets grow gently from round to round.  Each round's open questions are checkpointed, which
 cuts the lineage and lets a lost executor recompute one round, not all of them.
 """
 
@@ -60,8 +61,8 @@ def _widths(start: float, growth: float) -> list[float]:
 
 
 def class_distance_sums(df: DataFrame, key: str, vector: Sequence[str], label: str, fold: str,
-                        classes: Sequence, k: int = 3, start_width: float = 1 / 256,
-                        growth: float = 4.0) -> DataFrame:
+                        classes: Sequence, k: int = 3, start_width: float = 1 / 1024,
+                        growth: float = 2.0) -> DataFrame:
     """``key`` plus ``d_{class}_{j}`` for each class and ``j <= k``: the sum of the ``j``
     smallest Euclidean distances over ``vector`` from the row to rows of that class whose
     ``fold`` differs; NULL when fewer than ``j`` such rows exist.  Ties do not change a sum.
