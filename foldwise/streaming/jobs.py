@@ -1,7 +1,7 @@
 """Streaming versions of running aggregates.
 
 Sources are read as file streams with declared schemas, so new files dropped into a
-table folder are picked up by the next trigger.  No watermark is set: the contracts keep
+table folder are picked up by the next trigger.  No watermark is set: the results keep
 every month, hour and session open for the whole stream, so state is bounded by the
 number of keys, not by time.
 """

@@ -1,4 +1,4 @@
-"""Learner and excerpt jobs against their reference SQL on the odd tables, plus laws of
+"""Learner and excerpt jobs against their SQL statements on the odd tables, plus laws of
 group folds and token encoding."""
 
 import pytest

@@ -1,4 +1,4 @@
-"""Card payment jobs against their reference SQL on the odd tables, plus laws of the
+"""Card payment jobs against their SQL statements on the odd tables, plus laws of the
 jobs whose exact rows are open (folds, approximate sketches)."""
 
 import pytest

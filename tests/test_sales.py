@@ -1,4 +1,4 @@
-"""Sales panel jobs against their reference SQL, on the regular and the odd tables."""
+"""Sales panel jobs against their SQL statements, on the regular and the odd tables."""
 
 import pytest
 
