@@ -12,19 +12,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.contexts import CostTables, count_runs, frequent_contexts
+from foldwise.llm.contexts import CostTables, Counts, learn_contexts
 from foldwise.llm.rows import table
 
 UNDETERMINED = "und"
 #: About how many labelled texts of each language the trees are fitted on.
 SAMPLE_PER_LANGUAGE = 4000
-#: Three-byte contexts kept over all languages.
-MOST_CONTEXTS = 1 << 14
+#: Bytes of the longest context.
+DEPTH = 3
+#: A context is kept if it makes up this share of the sample.
+LEAST_SHARE = 2.0**-18
 
 
 def _predicted(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -37,43 +38,21 @@ def _predicted(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, counts / np.maximum(total + kinds, 1), weight * shorter / open_mass)
 
 
-def fit_tables(counts: pd.DataFrame, languages: list[str]) -> CostTables:
-    """Cost tables of ``languages`` from run counts (label, depth, run, n)."""
-    run = counts["run"].to_numpy()
-    used = np.unique(np.concatenate([(run >> s) & 255 for s in (0, 8, 16, 24)]))
-    symbol = np.full(256, len(used), np.int32)  # the last column stands for any byte never seen
-    symbol[used] = np.arange(len(used))
-    width = len(used) + 1
-    now, one, two, three = (symbol[(run >> s) & 255].astype(np.int64) for s in (0, 8, 16, 24))
-    deep = counts["depth"].to_numpy() == 3
-    pairs = np.unique(two * width + one)
-    triples = np.unique(((three * width + two) * width + one)[deep])
-    at_pair = np.searchsorted(pairs, two * width + one)
-    at_triple = np.searchsorted(triples, (three * width + two) * width + one)
-    # rows of the table: contexts of one byte, then of two, then of three
-    node = np.tile(np.arange(width, dtype=np.int32), width * width)
-    by_pair = node.reshape(width, width * width)
-    by_pair[:, pairs] = width + np.arange(len(pairs))
-    node[triples] = width + len(pairs) + np.arange(len(triples))
-
-    bits = np.empty((width + len(pairs) + len(triples), width, len(languages)), np.float32)
-    labels, n = counts["label"].to_numpy(), counts["n"].to_numpy()
-
-    def tally(rows: int, at: np.ndarray, own: np.ndarray) -> np.ndarray:
-        return np.bincount(at[own] * width + now[own], n[own], rows * width).reshape(rows, width)
-
-    for k, language in enumerate(languages):
-        own = labels == language
-        none = _predicted(tally(1, np.zeros_like(now), own), np.full((1, width), 1 / 256))
-        first = _predicted(tally(width, one, own), none)
-        second = _predicted(tally(len(pairs), at_pair, own), first[pairs % width])
-        parents = np.searchsorted(pairs, triples % (width * width))
-        third = _predicted(tally(len(triples), at_triple, own & deep), second[parents])
-        bits[:, :, k] = -np.log2(np.concatenate([first, second, third]))
-    return CostTables(symbol, symbol, node, bits)
-
-
-def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, most_contexts: int = MOST_CONTEXTS) -> tuple[list[str], CostTables]:
+def fit_tables(counts: Counts) -> CostTables:
+    """Cost tables of all languages in ``counts``."""
+    tree, width = counts.tree, counts.n[0].shape[1]
+    bits = np.empty((tree.n_ends, width, len(counts.labels)), np.float32)
+    for k, ends in enumerate(counts.n):
+        inner = tree.add_up(ends)
+        for lo, hi in tree.levels:
+            shorter = inner[tree.parent[lo:hi]] if lo else np.full((1, width), 1 / 256)
+            inner[lo:hi] = _predicted(inner[lo:hi], shorter)
+        full = _predicted(ends[: tree.n_full], inner[tree.end_parent[: tree.n_full]])
+        bits[:, :, k] = -np.log2(np.concatenate([full, inner]))
+    return CostTables(tree, counts.symbol, bits)
+
+
+def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, least_share: float = LEAST_SHARE) -> tuple[list[str], CostTables | None]:
     """Fit the trees on ``labelled`` (text, label), about ``sample`` texts for each label.
 
     Rows without a text or a label are left out.  The sample is drawn by a hash of the text, so
@@ -83,12 +62,11 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, m
     sizes = labelled.groupBy("label").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = labelled.join(sizes, "label").filter(draw < F.col("share"))
-    counts = frequent_contexts(count_runs(drawn), most_contexts).toPandas()
-    languages = sorted(counts["label"].unique())
-    return languages, fit_tables(counts, languages)
+    counts = learn_contexts(drawn, DEPTH, least_share)
+    return counts.labels, fit_tables(counts) if counts.labels else None
 
 
-def language_of(spark: SparkSession, languages: list[str], tables: CostTables, text: Column) -> Column:
+def language_of(spark: SparkSession, languages: list[str], tables: CostTables | None, text: Column) -> Column:
     """A struct of ``lang`` and ``score`` for the whole of ``text``.
 
     ``score`` is the probability of the language given the text, all languages being as likely
