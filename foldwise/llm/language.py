@@ -61,7 +61,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, l
     labelled = labelled.filter("label is not null and text is not null")
     sizes = labelled.groupBy("label").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.join(sizes, "label").filter(draw < F.col("share"))
+    drawn = labelled.join(F.broadcast(sizes), "label").filter(draw < F.col("share"))  # a row for each language
     counts = learn_contexts(drawn, DEPTH, least_share)
     return counts.labels, fit_tables(counts) if counts.labels else None
 
