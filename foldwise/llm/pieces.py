@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -84,8 +85,9 @@ class PieceModel:
                 ids += [hit[0]] if hit else [self.byte_ids[b] for b in symbol.encode()]
         return ids
 
-    def encoder(self):
-        """A function from text to ids that remembers words.
+    @cached_property
+    def encode(self) -> Callable[..., list[int]]:
+        """A function from text to ids that remembers words, as long as a worker holds the model.
 
         ``first`` tells that the text begins a document; the model puts a space before it.
         """
@@ -119,12 +121,11 @@ def encode_column(spark: SparkSession, model: PieceModel, text: Column, part: Co
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         own = shared.value
-        to_ids = own.encoder()
         for texts, parts in batches:
             ids, ends, restored = [], [0], []
             for text, part in zip(texts, parts.to_pylist(), strict=True):
                 text = text.as_py() or ""
-                found = to_ids(text, part == 0)
+                found = own.encode(text, part == 0)
                 restored.append(own.decode(found, part == 0) == text.replace(SPACE, " ").encode())
                 ids.append(np.array(found, np.int32))
                 ends.append(ends[-1] + len(found))
