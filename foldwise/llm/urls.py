@@ -92,21 +92,29 @@ def spread_trust(hosts: DataFrame, links: DataFrame, damping: float = DAMPING, s
     return hosts.select("host").distinct().join(by_host, "host", "left").na.fill(0.0, ["trust", "distrust"])
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, least_distrust: float = LEAST_DISTRUST) -> DataFrame:
-    """Judge every row of ``pages`` (url, html): ``row`` (the page), url_host, url_path, rule, verdict.
+def judge_hosts(pages: DataFrame, rules: DataFrame, least_distrust: float = LEAST_DISTRUST) -> DataFrame:
+    """Verdict on each host of ``pages`` (url, html), and the ``rules`` that may fit its paths.
 
-    ``rule`` is NULL where none fits; the host's trust decides there.  A page without a host is
-    allowed.  ``rules`` has columns rule (``host/path``) and verdict (allow or block).
+    ``rules`` has columns rule (``host/path``) and verdict (allow or block).
     """
-    host, path = host_and_path(F.col("url"))
+    host, _ = host_and_path(F.col("url"))
     hosts = staged(pages.select(host.alias("host")).distinct())
     fitting = rules_by_host(hosts, rules)
     whole = F.filter("rules", lambda r: r["start"] == "/")
     seeded = hosts.join(fitting, "host", "left").select("host", F.get(whole, 0)["verdict"].alias("seed"))
     trust = spread_trust(seeded, host_links(pages.select(host.alias("host"), "html")))
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * hosts.count() >= least_distrust)
-    verdicts = trust.join(fitting, "host", "left").select("host", "rules", F.when(blocked, "block").otherwise("allow").alias("host_verdict"))
-    rows = packed(pages, host.alias("url_host"), path.alias("url_path")).join(verdicts, F.col("url_host") == F.col("host"), "left")
+    return staged(trust.join(fitting, "host", "left").select("host", "rules", F.when(blocked, "block").otherwise("allow").alias("host_verdict")))
+
+
+def judge_pages(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Judge every row of ``pages`` (url) by ``hosts``, the result of :func:`judge_hosts`.
+
+    Returns ``row`` (the page), url_host, url_path, rule and verdict.  ``rule`` is NULL where none
+    fits; the host's verdict holds there.  Pages need no html here, so leave it out if unused.
+    """
+    host, path = host_and_path(F.col("url"))
+    rows = packed(pages, host.alias("url_host"), path.alias("url_path")).join(hosts, F.col("url_host") == F.col("host"), "left")
     best = F.get(F.filter("rules", lambda r: F.startswith(F.col("url_path"), r["start"])), 0)
     return rows.withColumn("best", best).select(
         "row", "url_host", "url_path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", "host_verdict").alias("verdict")
@@ -115,6 +123,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, least_distrust: float = LEAS
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may stay by its URL, and the rule that says so."""
-    rules = spark.createDataFrame(RULES, "rule string, verdict string")
-    found = judge_pages(table(spark, sf_dir, "pages"), rules)
+    pages = table(spark, sf_dir, "pages")
+    hosts = judge_hosts(pages, spark.createDataFrame(RULES, "rule string, verdict string"))
+    found = judge_pages(pages.select("page_id", "url"), hosts)
     return found.select("row.page_id", F.col("url_host").alias("host"), F.col("url_path").alias("path"), "rule", "verdict")
