@@ -15,6 +15,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import repeat
+from math import inf
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Characters after which a document's next word starts a new part.
 PART_CHARS = 1 << 18
+#: Characters up to which a word is merged without a heap.
+SHORT = 64
 #: Words whose ids a task remembers.
 HELD_WORDS = 400_000
 
@@ -59,7 +64,29 @@ class PieceModel:
         return PieceModel({names[k]: (k, own.get_score(k)) for k in plain}, bytes_at, spelled)
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word.  A heap holds the possible merges, so long words cost n log n."""
+        """Ids of one word: its characters, merged by score and from the left until nothing merges."""
+        ids = []
+        for symbol in self._merge_short(word) if len(word) <= SHORT else self._merge_long(word):
+            hit = self.pieces.get(symbol)
+            ids += [hit[0]] if hit else [self.byte_ids[b] for b in symbol.encode()]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """Looks through all neighbours for each merge, which is fastest for a few characters."""
+        get, symbols = self.cost.get, list(word)
+        costs = list(map(get, map(add, word, word[1:]), repeat(inf)))
+        while costs and (least := min(costs)) < inf:
+            k = costs.index(least)
+            joined = symbols[k] = symbols[k] + symbols.pop(k + 1)
+            del costs[k]
+            if k:
+                costs[k - 1] = get(symbols[k - 1] + joined, inf)
+            if k < len(costs):
+                costs[k] = get(joined + symbols[k + 1], inf)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
+        """Holds the possible merges in a heap, so that the work is n log n."""
         symbols: list[str | None] = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         pieces, found = self.pieces, []
@@ -78,12 +105,12 @@ class PieceModel:
             for a, b in ((before[left], left), (left, right)):
                 if a >= 0 and b < len(symbols) and (hit := pieces.get(both := symbols[a] + symbols[b])):
                     heappush(found, (-hit[1], a, b, both))
-        ids = []
-        for symbol in symbols:
-            if symbol is not None:
-                hit = pieces.get(symbol)
-                ids += [hit[0]] if hit else [self.byte_ids[b] for b in symbol.encode()]
-        return ids
+        return [symbol for symbol in symbols if symbol is not None]
+
+    @cached_property
+    def cost(self) -> dict[str, float]:
+        """Each piece's place in the order of merges, the first lowest."""
+        return {piece: -score for piece, (_, score) in self.pieces.items()}
 
     @cached_property
     def encode(self) -> Callable[..., list[int]]:
@@ -102,7 +129,7 @@ class PieceModel:
                     if len(held) >= HELD_WORDS:
                         held.clear()
                     own = self.merge(word)
-                    if len(word) <= 64:
+                    if len(word) <= SHORT:
                         held[word] = own
                 ids += own
             return ids
