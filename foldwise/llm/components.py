@@ -21,16 +21,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = now
-        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").filter("b > a")
-        stars = _tidy(larger, F.col("b"), F.col("least"))
+        least = _both_ways(stars).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        stars = _tidy(_both_ways(stars).join(least, "a").filter("b > a"), F.col("b"), F.col("least"))
         least = stars.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = stars.join(least, "a")
-        stars = staged(_tidy(smaller, F.col("b"), F.col("least")).union(least).distinct())
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        stars.select("b", F.col("b").alias("component")).distinct()
-    )
+        ends = F.explode(F.array("a", "b")).alias("a")
+        stars = staged(_tidy(stars.join(least, "a").select(ends, "least"), F.col("a"), F.col("least")))
+    members = F.explode(F.array("a", "b")).alias("node")
+    return stars.select(members, F.col("b").alias("component")).distinct()
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def _tidy(links: DataFrame, larger: Column, smaller: Column) -> DataFrame:

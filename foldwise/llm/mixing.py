@@ -107,7 +107,7 @@ def plan_mix(
     ).withColumn("finish", finish(F.col("turn")))
     end, last = _cut(turns, budget, 2 ** (bits + 1))
     taken = [
-        F.when((F.col("size") > 0) & (F.struct(finish(k), F.col("place")) <= F.struct(F.lit(end), F.lit(last))), 1).otherwise(0)
+        F.when((F.col("size") > 0) & (F.struct(finish(k), F.col("place")) <= F.struct(F.lit(end), F.lit(last).cast("long"))), 1).otherwise(0)
         for k in range(max_passes)
     ]
     return placed.select(
