@@ -179,9 +179,14 @@ def transfer_fold_encoding(train: DataFrame, test: DataFrame, key: str, value: s
 
 
 def skew_corrected(x: Column) -> Column:
-    """Bias-corrected sample skewness from Spark's biased ``skewness``."""
-    n = F.count(x)
-    return F.skewness(x) * F.sqrt(n * (n - 1)) / (n - 2)
+    """Bias-corrected sample skewness from Spark's biased ``skewness``; NULL for two values."""
+    return F.skewness(x) * skew_factor(F.count(x))
+
+
+def skew_factor(n: Column) -> Column:
+    """``sqrt(n (n - 1)) / (n - 2)`` in doubles, since the product exceeds a BIGINT at scale."""
+    n = n.cast("double")
+    return F.try_divide(F.sqrt(n * (n - 1)), n - 2)
 
 
 def standardize(df: DataFrame, train: DataFrame, cols: dict[str, str], skew_threshold: float = 1.0,

@@ -82,7 +82,13 @@ def prediction_agreement(df: DataFrame, a: str, b: str) -> DataFrame:
     NULL when a score is constant."""
     ranked = average_rank(df, a, "_fw_ra")
     ranked = average_rank(ranked, b, "_fw_rb")
-    return ranked.agg(F.corr(a, b).alias("pearson"), F.corr("_fw_ra", "_fw_rb").alias("spearman"))
+    return ranked.agg(correlation(a, b).alias("pearson"), correlation("_fw_ra", "_fw_rb").alias("spearman"))
+
+
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation over rows with both values; NULL when one is constant."""
+    x, y = (F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(c)) for c in (a, b))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def ks_two_sample(long: DataFrame, group: str, value: str, is_first: str) -> DataFrame:
@@ -102,12 +108,17 @@ def ks_two_sample(long: DataFrame, group: str, value: str, is_first: str) -> Dat
     stat = j.groupBy(group).agg(F.max(gap).alias("statistic"), F.first("_fw_na").alias("_fw_na"),
                                 F.first("_fw_nb").alias("_fw_nb"))
     ok = (F.col("_fw_na") > 0) & (F.col("_fw_nb") > 0)
-    lam = F.col("statistic") * F.sqrt(F.col("_fw_na") * F.col("_fw_nb") / (F.col("_fw_na") + F.col("_fw_nb")))
+    lam = F.col("statistic") * F.sqrt(pooled_size(F.col("_fw_na"), F.col("_fw_nb")))
     out = stat.select(group, F.when(ok, F.col("statistic")).alias("statistic"),
                       F.when(ok, kolmogorov_sf(lam)).alias("p_value"))
     return out
 
 
+def pooled_size(a: Column, b: Column) -> Column:
+    """``a b / (a + b)`` of two counts, in doubles: their product exceeds a BIGINT at scale."""
+    return F.try_divide(a.cast("double") * b, a + b)
+
+
 def kolmogorov_sf(lam: Column, terms: int = 100) -> Column:
     """Survival function of the Kolmogorov distribution,
     ``Q(l) = 2 sum_{k>=1} (-1)^(k-1) exp(-2 k^2 l^2)``, clamped to [0, 1]; 1 for l < 0.2

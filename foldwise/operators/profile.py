@@ -216,7 +216,7 @@ def group_moments(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     g = df.where(x.isNotNull()).groupBy(*keys).agg(
         F.count(x).alias("n"), F.skewness(x).alias("_fw_g1"), F.kurtosis(x).alias("_fw_g2"),
         F.var_pop(x).alias("_fw_v"))
-    n, ok = F.col("n"), F.col("_fw_v") > 0
+    n, ok = F.col("n").cast("double"), F.col("_fw_v") > 0  # products of counts exceed a BIGINT at scale
     g1, g2 = F.when(ok, F.col("_fw_g1")), F.when(ok, F.col("_fw_g2"))
     return g.select(*keys, "n", g1.alias("skew_biased"),
                     F.when(n > 2, g1 * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew_corrected"),

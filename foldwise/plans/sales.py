@@ -474,34 +474,55 @@ ORDER BY r.ID
 
 # ---------------------------------------------------------------- incremental totals
 
-TOTALS_SCHEMA = "date_block_num int, shop_id int, item_id int, units double, lines bigint"
+TOTALS_SCHEMA = ("date_block_num int, shop_id int, item_id int, units double, lines bigint, "
+                 "open_units double, open_lines bigint, priced_lines bigint")
+TOTALS = ["units", "lines", "open_units", "open_lines", "priced_lines"]
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
-    """Units and line counts per month, shop and item of cleaned daily rows."""
-    return clean_sales(rows).groupBy(*KEYS).agg(F.sum("item_cnt_day").alias("units"),
-                                                F.count(F.lit(1)).alias("lines"))
+    """Sums of daily rows per month, shop and item that any later batch can be added to.
+
+    A row with a negative price counts only if its group has a positive price to repair it
+    with, which may arrive in another batch.  Such rows are summed apart as open.
+    """
+    trimmed = C.trim_outliers(rows, {"item_cnt_day": MAX_ITEM_COUNT, "item_price": MAX_ITEM_PRICE})
+    is_open, units = F.col("item_price") < 0, F.col("item_cnt_day")
+    return trimmed.groupBy(*KEYS).agg(
+        F.sum(F.when(is_open, 0.0).otherwise(units)).alias("units"), F.count_if(~is_open).alias("lines"),
+        F.sum(F.when(is_open, units).otherwise(0.0)).alias("open_units"), F.count_if(is_open).alias("open_lines"),
+        F.count_if(F.col("item_price") > 0).alias("priced_lines"))
+
+
+def settled_totals(stored: DataFrame) -> DataFrame:
+    """Monthly units and lines from stored sums: open rows count where a price was found."""
+    priced = F.col("priced_lines") > 0
+    settled = stored.select(*KEYS, (F.col("units") + F.when(priced, F.col("open_units")).otherwise(0.0)).alias("units"),
+                            (F.col("lines") + F.when(priced, F.col("open_lines")).otherwise(0)).alias("lines"))
+    return (C.remap_ids(settled.where("lines > 0"), "shop_id", DUPLICATE_SHOPS)
+            .groupBy(*KEYS).agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")))
 
 
 def upsert_monthly_totals(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 4,
-                          order: tuple[int, ...] = (2, 0, 3, 1), replay: int = 0) -> DataFrame:
+                          order: tuple[int, ...] | None = None, replay: int = 0) -> DataFrame:
     """Merge daily rows into a stored monthly totals table batch by batch.
 
-    The input is cut into ``batches`` arrival batches by a hash of the month, applied in
-    the given order, and one batch is then replayed as after a restart (the batch log
-    makes it a no-op).  The negative-price repair uses the median of its (month, shop,
-    item) group, so a batch must hold whole months for per-batch cleaning to equal
-    cleaning of the whole input.  Returns the stored table.
+    The input is cut into ``batches`` arrival batches by a hash of the row, so batches share
+    months.  They are applied in ``order`` (default: the last first), and one is then replayed
+    as after a restart; the batch log makes it a no-op.  Returns the totals of the stored
+    table, which equal those of the whole input.
     """
     from foldwise.streaming.incremental import TotalsStore
 
+    order = tuple(reversed(range(batches))) if order is None else order
+    if sorted(order) != list(range(batches)):
+        raise ValueError(f"order must name each of the {batches} batches once")
     out_dir = out_dir or run_dir(spark, "upsert_monthly_totals")
-    store = TotalsStore(spark, join_path(out_dir, "monthly_totals"), KEYS, ["units", "lines"], TOTALS_SCHEMA)
+    store = TotalsStore(spark, join_path(out_dir, "monthly_totals"), KEYS, TOTALS, TOTALS_SCHEMA)
     sales = read_table(spark, root, "daily_sales")
-    part = F.pmod(F.xxhash64("date_block_num"), F.lit(batches))
+    part = F.pmod(F.xxhash64(*sales.columns), F.lit(batches))
     for b in [*order, replay]:
         store.apply(f"batch-{b}", batch_totals(sales.where(part == b)))
-    return store.current()
+    return settled_totals(store.current())
 
 
 UPSERT_MONTHLY_TOTALS_SQL = f"""

@@ -4,6 +4,8 @@ answer, and replaying a batch changes nothing."""
 import os
 import tempfile
 
+import pytest
+
 import pyarrow.parquet as pq
 
 from foldwise.plans import sales
@@ -41,8 +43,14 @@ def test_stream_card_velocity(spark, odd_dir):
 
 
 def test_upsert_matches_whole_input_and_ignores_replay(spark, odd_dir):
-    out = sales.upsert_monthly_totals(spark, odd_dir)
-    assert_same(out, duck(odd_dir), sales.UPSERT_MONTHLY_TOTALS_SQL)
+    for batches, order in ((4, None), (7, (3, 0, 6, 2, 5, 1, 4))):
+        out = sales.upsert_monthly_totals(spark, odd_dir, batches=batches, order=order, replay=2)
+        assert_same(out, duck(odd_dir), sales.UPSERT_MONTHLY_TOTALS_SQL)
+
+
+def test_upsert_refuses_an_order_that_skips_batches(spark, odd_dir):
+    with pytest.raises(ValueError):
+        sales.upsert_monthly_totals(spark, odd_dir, batches=8, order=(2, 0, 3, 1))
 
 
 def test_store_skips_applied_batch(spark):
