@@ -20,6 +20,8 @@ LEADING_WORDS = 3
 #: Fewer constant words than this don't make a template.
 MIN_CONSTANT = 3
 FIELD = "<*>"
+#: Templates with more than one in this many lines are looked up in a broadcast table; there are fewer of them than this.
+FREQUENT = 1000
 
 
 def template(line: Column, leading: int = LEADING_WORDS) -> Column:
@@ -35,11 +37,14 @@ def template(line: Column, leading: int = LEADING_WORDS) -> Column:
     return let(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)), parse)
 
 
-def recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS, min_constant: int = MIN_CONSTANT) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, leading: int = LEADING_WORDS, min_constant: int = MIN_CONSTANT, frequent: int = FREQUENT
+) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to drop: doc_id, text_key and ``places``, counted from 0.
 
     A template needs ``min_constant`` constant words, and at least as many as variable fields.  The
-    first line is that of the smallest doc_id.  Rows repeated exactly count as one document.
+    first line is that of the smallest doc_id.  Rows repeated exactly count as one document.  Lines
+    of templates that more than one in ``frequent`` lines have are never shuffled by template.
     """
     line = F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
     lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line)
@@ -50,10 +55,15 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS, min_constant:
     )
     branch = ["n_words", "lead", "rest"]
     shared = (
-        parsed.groupBy(*branch).agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"))
+        parsed.groupBy(*branch)
+        .agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("n"))
         .filter(F.col("first.doc") != F.col("last_doc"))
     )
-    later = parsed.join(shared.select(*branch, "first"), branch).filter(F.struct("doc", "place") != F.col("first"))
+    often = F.col("n") * frequent > parsed.count()
+    hot = F.broadcast(shared.filter(often).select(*branch, "first"))
+    cold = shared.filter(~often).select(*branch, "first")
+    found = parsed.join(hot, branch).unionByName(parsed.join(hot, branch, "left_anti").join(cold, branch))
+    later = found.filter(F.struct("doc", "place") != F.col("first"))
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places")).select("doc.*", "places")
 
 

@@ -127,12 +127,13 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert all(bytes(r["block"]).partition(blank.encode())[2] == (b"" if k in revisits else (html[k] or "").encode()) for k, r in found.items())
 
 
-def test_later_recurring_lines_go(spark):
+@pytest.mark.parametrize("frequent", [1, lines.FREQUENT])  # no template is frequent, every one is
+def test_later_recurring_lines_go(spark, frequent):
     rows = [
         (1, "Printed on 12 May by the office\nmine alone, said once\n"), (2, "first of all\nPrinted on 30 May by the office"),
         (3, "Printed on 7 May by the office"), (4, None), (5, ""), (6, "1 2 3 4\nOk"), (7, "1 2 3 5\nOk"), (8, "same old line here\nsame old line here"),
     ]
-    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), frequent=frequent)
     assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "first of all", 3: ""}
 
 
