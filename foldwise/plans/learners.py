@@ -17,6 +17,7 @@ from foldwise.operators import metrics as M
 from foldwise.operators.folds import group_kfold
 from foldwise.operators.relational import pivot_counts
 from foldwise.sources.tables import read_table
+from foldwise.workspace import checkpoint_root
 
 USER, SESSION, POS = "installation_id", "game_session", "event_count"
 SESSION_TYPES = ["Clip", "Activity", "Game", "Assessment"]
@@ -200,6 +201,40 @@ GROUP BY e.game_session
 """
 
 
+def learner_example_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per training example, how the user's examples look overall and on the same title:
+    their number, and prior durations and prior events across them."""
+    ex = learner_history_examples(spark, root).select(SESSION, USER, "title", "prior_duration")
+    checkpoint_root(spark)
+    # Both aggregates and the result read the examples: build them once.
+    ex = ex.join(prior_session_type_counts(spark, root).select(SESSION, "prior_events"), SESSION).checkpoint()
+
+    def spread(prefix: str) -> list:
+        return [F.avg("prior_duration").alias(f"{prefix}duration_mean"), F.stddev_samp("prior_duration").alias(f"{prefix}duration_std"),
+                F.avg("prior_events").alias(f"{prefix}events_mean"), F.stddev_samp("prior_events").alias(f"{prefix}events_std"),
+                F.max("prior_events").alias(f"{prefix}events_max")]
+
+    per_user = ex.groupBy(USER).agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("title").alias("titles"), *spread(""))
+    per_title = ex.groupBy(USER, "title").agg(*spread("title_"))
+    out = ex.drop("prior_duration", "prior_events").join(per_user, USER).join(per_title, [USER, "title"])
+    return out.select(SESSION, USER, "title", *per_user.columns[1:], *per_title.columns[2:])
+
+
+LEARNER_EXAMPLE_GROUP_STATS_SQL = f"""
+WITH x AS (SELECT game_session, installation_id, title, prior_duration, prior_events
+           FROM ({LEARNER_HISTORY_EXAMPLES_SQL}) h JOIN ({PRIOR_SESSION_TYPE_COUNTS_SQL}) p USING (game_session)),
+n AS (SELECT installation_id, count(DISTINCT title) AS titles FROM x GROUP BY installation_id)
+SELECT game_session, installation_id, title, count(*) OVER u AS sessions, titles,
+  avg(prior_duration) OVER u AS duration_mean, stddev_samp(prior_duration) OVER u AS duration_std,
+  avg(prior_events) OVER u AS events_mean, stddev_samp(prior_events) OVER u AS events_std, max(prior_events) OVER u AS events_max,
+  avg(prior_duration) OVER t AS title_duration_mean, stddev_samp(prior_duration) OVER t AS title_duration_std,
+  avg(prior_events) OVER t AS title_events_mean, stddev_samp(prior_events) OVER t AS title_events_std,
+  max(prior_events) OVER t AS title_events_max
+FROM x JOIN n USING (installation_id)
+WINDOW u AS (PARTITION BY installation_id), t AS (PARTITION BY installation_id, title)
+"""
+
+
 def prior_event_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """For each emitted assessment: the user's earlier distinct events per event code."""
     ev, sessions, emitted = _emitted(spark, root)

@@ -380,6 +380,32 @@ FROM m
 """
 
 
+# Public holidays and days off of months 12 to 34, in this order.
+HOLIDAYS = [11, 4, 7, 4, 7, 7, 4, 5, 4, 4, 7, 4, 11, 5, 6, 4, 9, 5, 4, 5, 4, 4, 6]
+
+
+def monthly_sales_with_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue of months 12 to 34 beside their days and holidays; a month without
+    sales has neither units nor revenue."""
+    months = spark.range(12, FORECAST_MONTH + 1).select(F.col("id").cast("int").alias("date_block_num"))
+    totals = clean_daily_sales(spark, root).groupBy("date_block_num").agg(
+        F.sum("item_cnt_day").alias("units"), F.sum(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"))
+    holidays = F.get(F.array(*map(F.lit, HOLIDAYS)), F.col("date_block_num") - 12)
+    out = months.withColumns({"days": days_in_month("date_block_num").cast("int"), "holidays": holidays})
+    out = out.withColumn("holiday_share", F.col("holidays") / F.col("days"))
+    return out.join(totals, "date_block_num", "left")
+
+
+MONTHLY_SALES_WITH_HOLIDAYS_SQL = f"""
+WITH m AS (SELECT CAST(unnest(range(12, 35)) AS INTEGER) AS date_block_num, unnest({HOLIDAYS}) AS holidays),
+d AS (SELECT date_block_num, CAST([31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][date_block_num % 12 + 1] AS INTEGER) AS days,
+             holidays FROM m),
+t AS (SELECT date_block_num, sum(item_cnt_day) AS units, sum(item_price * item_cnt_day) AS revenue
+      FROM ({CLEAN_DAILY_SALES_SQL}) GROUP BY date_block_num)
+SELECT date_block_num, days, holidays, holidays / days AS holiday_share, units, revenue FROM d LEFT JOIN t USING (date_block_num)
+"""
+
+
 def sales_revenue_by_shop_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue, units and line count per shop from cleaned rows."""
     clean = clean_sales(read_table(spark, root, "daily_sales"))

@@ -25,20 +25,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+#: Quotes are doubled inside quoted fields, white space is kept, and only an unquoted empty field is NULL.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "lineSep": "\n"}
+#: Stands for a quoted empty field while reading, which Spark would otherwise take for NULL.
+EMPTY_FIELD = "\x00empty\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
-    """Headered CSV, plain or compressed; quoted fields may hold JSON or newlines."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if multiline:
-        reader = reader.option("multiLine", True)
+    """Headered CSV, plain or compressed; with ``multiline``, quoted fields may hold line breaks."""
+    reader = spark.read.options(**CSV_FORMAT, emptyValue=EMPTY_FIELD, multiLine=multiline)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_FIELD, "").otherwise(F.col(c)) for c in texts})
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> str:
+    """Headered CSV that :func:`read_csv` reads back unchanged."""
+    df.write.mode(mode).options(**CSV_FORMAT).csv(path, compression=compression)
     return path
 
 

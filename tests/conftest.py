@@ -66,7 +66,7 @@ def _cell(v):
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     if hasattr(v, "isoformat"):
-        return str(v)[:19]
+        return str(v)[:19].removesuffix(" 00:00:00")  # DuckDB hands dates over as midnights
     return v
 
 

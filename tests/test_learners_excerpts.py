@@ -11,7 +11,7 @@ from tests.conftest import assert_same, duck
 LEARNER = ["learner_session_summary", "assessment_attempt_outcomes", "learner_history_examples",
            "prior_session_type_counts", "prior_event_code_counts", "prior_time_by_title", "assessed_learners",
            "unlabelled_learners", "title_vocabulary", "session_type_pivot", "learner_activity_by_hour",
-           "title_mode_kappa", "prior_accuracy_by_title"]
+           "title_mode_kappa", "prior_accuracy_by_title", "learner_example_group_stats"]
 EXCERPT = ["sorted_target_folds", "excerpt_baseline_metrics", "excerpt_ordinal_bins", "excerpt_text_stats",
            "duplicate_excerpts"]
 

@@ -22,6 +22,7 @@ CASES = {
     "sales_revenue_by_shop_month": (sales.sales_revenue_by_shop_month, sales.SALES_REVENUE_BY_SHOP_MONTH_SQL),
     "top_items_by_units": (sales.top_items_by_units, sales.TOP_ITEMS_BY_UNITS_SQL),
     "sales_time_holdout": (sales.sales_time_holdout, sales.SALES_TIME_HOLDOUT_SQL),
+    "monthly_sales_with_holidays": (sales.monthly_sales_with_holidays, sales.MONTHLY_SALES_WITH_HOLIDAYS_SQL),
     "naive_sales_forecast": (sales.naive_sales_forecast, sales.NAIVE_SALES_FORECAST_SQL),
 }
 
