@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +39,10 @@ def packed(df: DataFrame, *keys: Column) -> DataFrame:
 def text_key(text: Column) -> Column:
     """A 64-bit hash that tells apart different texts stored under one id."""
     return F.xxhash64(text)
+
+
+def ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in the ranges, end to end, and the range that each comes from."""
+    n = end - start
+    of = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + start[of], of

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.rows import staged, table, word_count
+from foldwise.llm.rows import ranges, staged, table, word_count
 
 K1, B = 1.2, 0.75
 TOP_K = 10
@@ -60,7 +60,7 @@ class Shard:
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores of a query, surely all that are among the best k and reach ``floor``."""
-        spans, of = _ranges(self.first[terms], self.first[terms + 1])
+        spans, of = ranges(self.first[terms], self.first[terms + 1])
         weight = weights[of]
         bound = np.bincount(self.block[spans], self.bound[spans] * weight, self.n_blocks) * (1 + 1e-9)
         docs, scores = np.zeros(0, np.int64), np.zeros(0)
@@ -70,7 +70,7 @@ class Shard:
         for chosen in (best, ~best):  # the first blocks raise the floor for the others
             use = chosen & left & (bound >= floor)
             mine = use[self.block[spans]]
-            at, span = _ranges(self.start[spans[mine]], self.end[spans[mine]])
+            at, span = ranges(self.start[spans[mine]], self.end[spans[mine]])
             total = np.bincount(self.doc[at], self.gain[at] * weight[mine][span], self.size)
             hit = np.flatnonzero(total)
             docs, scores = np.append(docs, hit), np.append(scores, total[hit])
@@ -80,13 +80,6 @@ class Shard:
         return docs[keep], scores[keep]
 
 
-def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers in the ranges, end to end, and the range that each comes from."""
-    n = end - start
-    of = np.repeat(np.arange(len(n)), n)
-    return np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + start[of], of
-
-
 def search(docs: DataFrame, queries: DataFrame, k: int = TOP_K, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` best of ``docs`` (doc_id, text) for each of ``queries`` (query_id, text) by BM25.
 
