@@ -4,7 +4,7 @@ Lines are parsed as log templates are: a tree of fixed depth branches on a line'
 words, then on its leading words, and ends in the rest of the line.  Words with a digit are
 variable fields, so dates, counts and ids don't keep two lines apart.  A template found in two
 or more documents is boilerplate or a copy.  Its first line stays and all later ones go, so
-nothing that was written once is lost.
+nothing that was written once is lost.  Lines without a word are layout and stay.
 """
 
 from __future__ import annotations
@@ -17,24 +17,34 @@ from foldwise.llm.rows import WORD, packed, staged, table, text_key
 
 #: Words below the root of the tree, after the number of words.
 LEADING_WORDS = 3
-#: Fewer constant words than this don't make a template.
+#: Words with a digit are fields only beside this many constant words.
 MIN_CONSTANT = 3
 FIELD = "<*>"
 #: Templates with more than one in this many lines are looked up in a broadcast table; there are fewer of them than this.
 FREQUENT = 1000
 
 
-def template(line: Column, leading: int = LEADING_WORDS) -> Column:
-    """Place of ``line`` in the tree: n_words, lead, rest (a hash), and its number of constant words."""
+def template(line: Column, leading: int = LEADING_WORDS, min_constant: int = MIN_CONSTANT) -> Column:
+    """Place of ``line`` in the tree: n_words, lead and rest (a hash).
+
+    Without ``min_constant`` constant words, and at least as many as fields, a line stands for itself.
+    """
     words = F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
 
     def parse(own: Column) -> Column:
         return F.struct(
             F.size(own).alias("n_words"), F.array_join(F.slice(own, 1, leading), " ").alias("lead"),
-            F.xxhash64(F.array_join(own, " ")).alias("rest"), F.size(F.filter(own, lambda w: w != FIELD)).alias("constant"),
+            F.xxhash64(F.array_join(own, " ")).alias("rest"),
         )
 
-    return let(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)), parse)
+    def masked(own: Column) -> Column:
+        def enough(fields: Column) -> Column:
+            constant = F.size(F.filter(fields, lambda w: w != FIELD))
+            return F.when((constant >= min_constant) & (2 * constant >= F.size(fields)), fields).otherwise(own)
+
+        return let(F.transform(own, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)), enough)
+
+    return let(let(words, masked), parse)
 
 
 def recurring_lines(
@@ -42,17 +52,13 @@ def recurring_lines(
 ) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to drop: doc_id, text_key and ``places``, counted from 0.
 
-    A template needs ``min_constant`` constant words, and at least as many as variable fields.  The
-    first line is that of the smallest doc_id.  Rows repeated exactly count as one document.  Lines
-    of templates that more than one in ``frequent`` lines have are never shuffled by template.
+    The first line is that of the smallest doc_id.  Rows repeated exactly count as one document.
+    Lines of templates that more than one in ``frequent`` lines have are never shuffled by template.
     """
     line = F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
     lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line)
-    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", template(F.col("line"), leading).alias("t"))
-    parsed = staged(
-        parsed.filter((F.col("t.constant") >= min_constant) & (2 * F.col("t.constant") >= F.col("t.n_words")))
-        .select("doc", "place", "t.n_words", "t.lead", "t.rest")
-    )
+    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", template(F.col("line"), leading, min_constant).alias("t"))
+    parsed = staged(parsed.filter("t.n_words > 0").select("doc", "place", "t.*"))
     branch = ["n_words", "lead", "rest"]
     shared = (
         parsed.groupBy(*branch)

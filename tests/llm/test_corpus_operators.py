@@ -134,7 +134,13 @@ def test_later_recurring_lines_go(spark, frequent):
         (3, "Printed on 7 May by the office"), (4, None), (5, ""), (6, "1 2 3 4\nOk"), (7, "1 2 3 5\nOk"), (8, "same old line here\nsame old line here"),
     ]
     found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), frequent=frequent)
-    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "first of all", 3: ""}
+    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "first of all", 3: "", 7: "1 2 3 5"}
+
+
+def test_lines_equal_word_for_word_recur_whatever_their_length(spark):
+    rows = [(1, "Les.\n\n12 34 5\n没有空格的一行文字"), (2, "Les.\n\n12 34 5\n没有空格的一行文字\n12 34 6")]
+    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == {1: rows[0][1], 2: "\n12 34 6"}
 
 
 def test_near_duplicates_equal_brute_force(docs):
