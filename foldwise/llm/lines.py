@@ -1,54 +1,115 @@
 """Dropping lines that recur across documents, found by a tree of line templates.
 
-Lines are parsed as log templates are: a tree of fixed depth branches on a line's number of
-words, then on its leading words, and ends in the rest of the line.  Words with a digit are
-variable fields, so dates, counts and ids don't keep two lines apart.  A template found in two
-or more documents is boilerplate or a copy.  Its first line stays and all later ones go, so
-nothing that was written once is lost.  Lines without a word are layout and stay.
+Lines are parsed as log templates are.  Words with a digit are variable fields, so dates, counts
+and ids don't keep two lines apart.  Lines that are then equal have one template.  Templates
+also merge where a few other words differ, such as a name or an edited word: a tree branches on
+the number of words, then on the words at the start, in the middle or at the end.  In each leaf
+the templates are held, position by position, against the earliest one; positions that differ
+are fields too, if they are few.  Leaves where others remain branch again, on more words.
+
+A template found in two or more documents is boilerplate or a copy.  Its first line stays and
+all later ones go.  Lines without a word are layout and stay.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.quality import let
 from foldwise.llm.rows import WORD, packed, staged, table, text_key
 
-#: Words below the root of the tree, after the number of words.
-LEADING_WORDS = 3
+#: Words that a branch of the tree shares at first; it doubles wherever a leaf holds several templates.
+BRANCH_WORDS = 3
 #: Words with a digit are fields only beside this many constant words.
 MIN_CONSTANT = 3
+#: Templates merge if at most one in this many constant words differs.
+WORDS_PER_CHANGE = 5
 FIELD = "<*>"
 #: Templates with more than one in this many lines are looked up in a broadcast table; there are fewer of them than this.
 FREQUENT = 1000
+OTHER_SPACE = r"[\x09-\x0D]"
+
 
+def _mark(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(32767).cast("short")
 
-def template(line: Column, leading: int = LEADING_WORDS, min_constant: int = MIN_CONSTANT) -> Column:
-    """Place of ``line`` in the tree: n_words, lead and rest (a hash).
+
+def template(line: Column, min_constant: int = MIN_CONSTANT) -> Column:
+    """Template of ``line``: kind (a hash of all words) and marks (a small hash of each word; NULL for short lines).
 
     Without ``min_constant`` constant words, and at least as many as fields, a line stands for itself.
     """
-    words = F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
 
-    def parse(own: Column) -> Column:
-        return F.struct(
-            F.size(own).alias("n_words"), F.array_join(F.slice(own, 1, leading), " ").alias("lead"),
-            F.xxhash64(F.array_join(own, " ")).alias("rest"),
-        )
+    def masked(words: Column) -> Column:
+        def enough(own: Column) -> Column:
+            constant = F.size(F.filter(own, lambda w: w != FIELD))
+            return F.when((constant >= min_constant) & (2 * constant >= F.size(own)), own).otherwise(words)
 
-    def masked(own: Column) -> Column:
-        def enough(fields: Column) -> Column:
-            constant = F.size(F.filter(fields, lambda w: w != FIELD))
-            return F.when((constant >= min_constant) & (2 * constant >= F.size(fields)), fields).otherwise(own)
+        fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+        return F.when(line.rlike("[0-9]"), let(fields, enough)).otherwise(words)
 
-        return let(F.transform(own, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)), enough)
+    def parse(own: Column) -> Column:
+        marks = F.when(F.size(own) >= WORDS_PER_CHANGE, F.transform(own, _mark))
+        return F.struct(F.xxhash64(own).alias("kind"), marks.alias("marks"))
 
+    spaced = F.when(line.rlike(OTHER_SPACE), F.regexp_replace(line, OTHER_SPACE, " ")).otherwise(line)
+    words = F.array_remove(F.split(spaced, " ", -1), "")
     return let(let(words, masked), parse)
 
 
+def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], often: Column) -> DataFrame:
+    """Inner join on ``keys``, without a shuffle by those that ``rows`` has ``often``."""
+    hot = F.broadcast(found.filter(often))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(found.filter(~often), keys))
+
+
+def _placed(rows: DataFrame, width: int) -> DataFrame:
+    """Each kind of ``rows`` (kind, marks) in its leaves, by ``width`` words at the start, in the middle and at the end."""
+    n = F.size("marks")
+    starts = F.array(F.lit(0), F.floor((n - width) / 2).cast("int"), n - width)
+    leaves = F.transform(starts, lambda start, k: F.xxhash64(n, k, F.slice("marks", start + 1, width)))
+    return rows.filter(n > width).select("kind", F.explode(leaves).alias("leaf"))
+
+
+def _neighbours(parsed: DataFrame, width: int, often: Column) -> DataFrame:
+    """The templates of ``parsed`` that share a leaf with another: kind, marks and first."""
+    placed = _placed(parsed, width)
+    leaves = placed.groupBy("leaf").agg((F.min("kind") != F.max("kind")).alias("several"), F.count(F.lit(1)).alias("n")).filter("several")
+    wanted = _looked_up(placed, staged(leaves), ["leaf"], often).select("kind").distinct()
+    kinds = parsed.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.first("marks").alias("marks"))
+    return staged(kinds.join(wanted, "kind", "left_semi"))
+
+
+def merged_templates(kinds: DataFrame, branch_words: int = BRANCH_WORDS, frequent: int = FREQUENT) -> DataFrame:
+    """Those of ``kinds`` (kind, marks, first) that nearly equal an earlier one of another document.
+
+    ``first`` has the doc and place of a template's first line.
+    """
+    pool, merged, width = kinds, [], branch_words
+    constant = F.size(F.filter("head.marks", lambda m: m != _mark(F.lit(FIELD))))
+    changed = F.size(F.filter(F.zip_with("marks", "head.marks", lambda a, b: a != b), lambda x: x))
+    near = (changed * WORDS_PER_CHANGE <= constant) & (F.col("first.doc") != F.col("head.first.doc"))
+    while True:
+        placed = _placed(pool, width)
+        held = staged(placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"))
+        if held.isEmpty():
+            break
+        often = F.col("held") * frequent > pool.count()
+        together = staged(_looked_up(placed, held, ["leaf"], often).join(pool, "kind"))
+        heads = together.groupBy("leaf", "held").agg(F.min(F.struct("first", "kind", "marks")).alias("head"))
+        pairs = _looked_up(together.drop("held"), heads, ["leaf"], often).filter(F.col("kind") != F.col("head.kind"))
+        judged = staged(pairs.groupBy("kind").agg(F.max(near).alias("near"), F.max("held").alias("held")))
+        merged.append(judged.filter("near").select("kind"))
+        pool = staged(pool.join(judged.filter("not near and held > 2"), "kind", "left_semi"))
+        width *= 2
+    return reduce(DataFrame.union, merged, kinds.select("kind").limit(0))
+
+
 def recurring_lines(
-    docs: DataFrame, leading: int = LEADING_WORDS, min_constant: int = MIN_CONSTANT, frequent: int = FREQUENT
+    docs: DataFrame, branch_words: int = BRANCH_WORDS, min_constant: int = MIN_CONSTANT, frequent: int = FREQUENT
 ) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to drop: doc_id, text_key and ``places``, counted from 0.
 
@@ -56,20 +117,16 @@ def recurring_lines(
     Lines of templates that more than one in ``frequent`` lines have are never shuffled by template.
     """
     line = F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
-    lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line)
-    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", template(F.col("line"), leading, min_constant).alias("t"))
-    parsed = staged(parsed.filter("t.n_words > 0").select("doc", "place", "t.*"))
-    branch = ["n_words", "lead", "rest"]
-    shared = (
-        parsed.groupBy(*branch)
-        .agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("first.doc") != F.col("last_doc"))
-    )
+    lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line).filter(F.col("line").rlike(WORD))
+    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", template(F.col("line"), min_constant).alias("t"))
+    parsed = staged(parsed.select("doc", "place", "t.kind", "t.marks"))
     often = F.col("n") * frequent > parsed.count()
-    hot = F.broadcast(shared.filter(often).select(*branch, "first"))
-    cold = shared.filter(~often).select(*branch, "first")
-    found = parsed.join(hot, branch).unionByName(parsed.join(hot, branch, "left_anti").join(cold, branch))
-    later = found.filter(F.struct("doc", "place") != F.col("first"))
+    merged = merged_templates(_neighbours(parsed, branch_words, often), branch_words, frequent).withColumn("merged", F.lit(True))
+    kinds = parsed.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("n"))
+    recurring = kinds.join(merged, "kind", "left").filter(F.col("merged") | (F.col("first.doc") != F.col("last_doc")))
+    recurring = staged(recurring.select("kind", "n", F.when(F.col("merged").isNull(), F.col("first")).alias("kept")))
+    found = _looked_up(parsed.drop("marks"), recurring, ["kind"], often)
+    later = found.filter(~F.struct("doc", "place").eqNullSafe(F.col("kept")))
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places")).select("doc.*", "places")
 
 

@@ -137,6 +137,16 @@ def test_later_recurring_lines_go(spark, frequent):
     assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "first of all", 3: "", 7: "1 2 3 5"}
 
 
+def test_lines_with_a_few_other_words_recur(spark):
+    other = "We thank Ben Hill for the long talk and the tea they made"
+    rows = [
+        (1, "We thank Ann Lee for the long talk and the tea they made"), (2, f"{other}\nnew here\n{other}"), (3, "We thank Ann Lee for her short visit and a song that she sang"),
+        (4, "We thank Ann Lee for her short visit and one song that she sang"), (5, "Dear Ann Lee for the long talk and the tea they made us"),
+    ]
+    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "new here", 4: ""}
+
+
 def test_lines_equal_word_for_word_recur_whatever_their_length(spark):
     rows = [(1, "Les.\n\n12 34 5\n没有空格的一行文字"), (2, "Les.\n\n12 34 5\n没有空格的一行文字\n12 34 6")]
     found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
