@@ -1,10 +1,11 @@
 """URL filters: block and allow rules, and trust spread over the links between hosts.
 
 A rule names a host, all its subdomains and a start of the path; the longest fitting rule
-decides.  Pages that no rule fits get their host's verdict.  Trust starts at the hosts that a
-rule allows as a whole and follows links (personalised PageRank).  Distrust starts at those
-blocked as a whole and follows links backwards, to hosts that link there.  A host with more
-distrust than trust is blocked.
+decides.  Pages that no rule fits get their host's verdict.  Trust starts at hosts by the number
+of their pages that rules allow and follows links (personalised PageRank).  Distrust starts by
+the number of pages that rules block and follows links backwards, to hosts that link there.  A
+host that more distrust than trust has reached over links is blocked; a rule for some of its
+pages alone says nothing about the others.
 """
 
 from __future__ import annotations
@@ -59,6 +60,11 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def fitting_rule() -> Column:
+    """The longest of ``rules`` that fits ``url_path``."""
+    return F.get(F.filter("rules", lambda r: F.startswith(F.col("url_path"), r["start"])), 0)
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts in ``pages`` (host, html): columns source, target, n."""
     found = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
@@ -66,27 +72,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def spread_trust(hosts: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
-    """``trust`` and ``distrust`` of ``hosts`` (host, seed), where seed is allow, block or NULL.
+def spread_trust(hosts: DataFrame, seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+    """``trust`` and ``distrust`` that reach ``hosts`` (host) over links from ``seeds`` (kind, host, n).
 
-    Each kind sums to at most 1 over all hosts; what a host without links would pass on is lost.
-    Links are summed by host pair beforehand, and every step is stored.
+    ``kind`` is allow or block, and ``n`` the weight of the seed.  Each kind sums to at most 1 over
+    all hosts; what a host without links would pass on is lost.  Links are summed by host pair
+    beforehand, and every step is stored.
     """
-    seeds = staged(hosts.filter("seed is not null").select(F.col("seed").alias("kind"), "host").distinct())
-    many = {row["kind"]: row["n"] for row in seeds.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("kind") == "allow", 1.0 / many.get("allow", 1)).otherwise(1.0 / many.get("block", 1))
-    seeds = seeds.withColumn("start", share)
+    totals = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
+    seeds = staged(seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("start")))
     ways = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
         links.select(F.lit("block").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
     )
     all_ways = ways.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     ways = staged(ways.join(all_ways, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share")))
-    ranks = seeds.select("kind", "host", F.col("start").alias("rank"))
-    for _ in range(steps if many and not ways.isEmpty() else 0):
+    ranks, reached = seeds.select("kind", "host", F.col("start").alias("rank")), seeds.select("kind", "host", F.lit(0.0).alias("rank"))
+    for _ in range(0 if seeds.isEmpty() or ways.isEmpty() else steps):
         passed = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
+        reached = staged(passed.groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
         begun = seeds.select("kind", "host", ((1 - damping) * F.col("start")).alias("rank"))
-        ranks = staged(passed.union(begun).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-    by_host = ranks.groupBy("host").agg(
+        ranks = reached.union(begun).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+    by_host = reached.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "allow", F.col("rank"))).alias("trust"), F.sum(F.when(F.col("kind") == "block", F.col("rank"))).alias("distrust")
     )
     return hosts.select("host").distinct().join(by_host, "host", "left").na.fill(0.0, ["trust", "distrust"])
@@ -97,12 +103,13 @@ def judge_hosts(pages: DataFrame, rules: DataFrame, least_distrust: float = LEAS
 
     ``rules`` has columns rule (``host/path``) and verdict (allow or block).
     """
-    host, _ = host_and_path(F.col("url"))
+    host, path = host_and_path(F.col("url"))
     hosts = staged(pages.select(host.alias("host")).distinct())
-    fitting = rules_by_host(hosts, rules)
-    whole = F.filter("rules", lambda r: r["start"] == "/")
-    seeded = hosts.join(fitting, "host", "left").select("host", F.get(whole, 0)["verdict"].alias("seed"))
-    trust = spread_trust(seeded, host_links(pages.select(host.alias("host"), "html")))
+    fitting = staged(rules_by_host(hosts, rules))
+    paths = pages.select(host.alias("host"), path.alias("url_path")).join(fitting, "host")
+    decided = staged(paths.select("host", fitting_rule()["verdict"].alias("kind")).filter("kind is not null"))  # so that the join of a large host can be split
+    seeds = decided.groupBy("kind", "host").agg(F.count("*").alias("n"))
+    trust = spread_trust(hosts, seeds, host_links(pages.select(host.alias("host"), "html")))
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * hosts.count() >= least_distrust)
     return staged(trust.join(fitting, "host", "left").select("host", "rules", F.when(blocked, "block").otherwise("allow").alias("host_verdict")))
 
@@ -115,8 +122,7 @@ def judge_pages(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     rows = packed(pages, host.alias("url_host"), path.alias("url_path")).join(hosts, F.col("url_host") == F.col("host"), "left")
-    best = F.get(F.filter("rules", lambda r: F.startswith(F.col("url_path"), r["start"])), 0)
-    return rows.withColumn("best", best).select(
+    return rows.withColumn("best", fitting_rule()).select(
         "row", "url_host", "url_path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", "host_verdict").alias("verdict")
     )
 

@@ -196,6 +196,14 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_distrust_starts_at_pages_that_path_rules_block(spark):
+    rules = spark.createDataFrame([("shop.net/es/", "block")], "rule string, verdict string")
+    rows = [(1, "http://shop.net/es/1", None), (2, "http://shop.net/en/1", None), (3, "http://farm.org/", '<a href="http://shop.net/es/1">x</a>'), (4, "http://calm.org/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = urls.judge_pages(pages, urls.judge_hosts(pages, rules)).collect()
+    assert {r["row"]["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_pieces_equal_the_models_own_library(docs):
     model = pieces.default_model()
     own = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
