@@ -20,8 +20,9 @@ from foldwise.workspace import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: without a text or without a letter."""
-    return identify_languages(docs).filter(F.col("language.lang") != UNDETERMINED).select(docs.columns)
+    """Set ``lang`` to the language of the text; drop documents in none: without a text or without a letter."""
+    found = identify_languages(docs).filter(F.col("language.lang") != UNDETERMINED)
+    return found.select(*(F.col("language.lang").alias(c) if c == "lang" else F.col(c) for c in docs.columns))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

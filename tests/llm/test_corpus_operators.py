@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from foldwise.llm import language, likelihood, lines, mixing, pieces, quality, search, simhash, urls, warc
 from foldwise.llm.components import connected_components
 
@@ -66,6 +67,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert all(0 <= r["language"]["score"] <= 1 for r in found)
 
 
+def test_corpus_documents_get_the_language_of_their_text(spark):
+    rows = [(k, text, lang) for k in range(0, 200, 2) for k, text, lang in ((k, f"the thing {k}", "aa"), (k + 1, f"zu schein {k}", "bb"))]
+    odd = [(901, "the thing", None), (902, "zu schein", "aa"), (903, "12 ?!", "bb")]  # missing and wrong labels, made up
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in found.filter("doc_id > 900").collect()} == {901: "aa", 902: "bb"}
+
+
 def test_byte_model_probabilities_sum_to_one(docs):
     counts = likelihood.learn_contexts(docs.select(F.lit("").alias("label"), "text"), 3, 1e-4)
     tables = likelihood.fit_tables(counts)
