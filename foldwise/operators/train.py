@@ -84,13 +84,15 @@ class CrossFit:
 def cross_fit(train: DataFrame, test: DataFrame | None, id_col: str, fold_col: str,
               estimator: Estimator, prediction: Callable[[], Column],
               score: Callable[[DataFrame, str], DataFrame], label: str,
-              folds: Sequence[int], parallelism: int = 1) -> CrossFit:
+              folds: Sequence[int], parallelism: int = 1,
+              view: Callable[[DataFrame, int], DataFrame] = lambda rows, fold: rows) -> CrossFit:
     """Fit ``estimator`` once per fold on the other folds; predict the fold's rows and the
     test rows.  ``prediction()`` extracts the score column from the model output;
     ``score(df, group)`` returns one row per group with a ``score`` column.  With
-    ``parallelism > 1`` fold fits are submitted as concurrent Spark jobs."""
+    ``parallelism > 1`` fold fits are submitted as concurrent Spark jobs.  ``view(rows, f)``
+    gives rows as the model of fold f sees them, for features that depend on the fold left out."""
     def fit_one(f: int):
-        return estimator.fit(train.where(F.col(fold_col) != f))
+        return estimator.fit(view(train.where(F.col(fold_col) != f), f))
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -99,11 +101,11 @@ def cross_fit(train: DataFrame, test: DataFrame | None, id_col: str, fold_col: s
         models = [fit_one(f) for f in folds]
     oofs, tests = [], []
     for f, model in zip(folds, models):
-        val_rows = train.where(F.col(fold_col) == f)
+        val_rows = view(train.where(F.col(fold_col) == f), f)
         oofs.append(model.transform(val_rows).select(id_col, F.lit(int(f)).alias(fold_col), label,
                                                      prediction().alias("prediction")))
         if test is not None:
-            tests.append(model.transform(test).select(id_col, F.lit(int(f)).alias(fold_col),
+            tests.append(model.transform(view(test, f)).select(id_col, F.lit(int(f)).alias(fold_col),
                                                       prediction().alias("prediction")))
     oof = _union(oofs)
     fold_scores = score(oof, fold_col)
@@ -140,19 +142,17 @@ def importance_summary(spark, models: Sequence, features: Sequence[str]) -> Data
                                  "folds_used int, rank int")
 
 
-def boosting_curve(train: DataFrame, fold_col: str, folds: Sequence[int], models: Sequence) -> DataFrame:
+def boosting_curve(train: DataFrame, fold_col: str, folds: Sequence[int], models: Sequence,
+                   view: Callable[[DataFrame, int], DataFrame] = lambda rows, fold: rows) -> DataFrame:
     """Validation loss of each fold's boosted model after every iteration:
     ``(fold, iteration, loss)`` with 1-based iterations, plus ``fold = -1`` holding the
-    mean over folds.  Each fold's losses come from one distributed pass over its rows."""
-    spark = train.sparkSession
-    rows = []
-    for f, model in zip(folds, models):
-        losses = model.evaluateEachIteration(train.where(F.col(fold_col) == f))
-        rows += [(int(f), i + 1, float(v)) for i, v in enumerate(losses)]
-    per = spark.createDataFrame(rows, "fold int, iteration int, loss double")
-    mean = per.groupBy("iteration").agg(F.avg("loss").alias("loss")).select(
-        F.lit(-1).alias("fold"), "iteration", "loss")
-    return per.unionByName(mean)
+    mean over folds, in which a model that stopped early keeps its last loss.  Each fold's
+    losses come from one distributed pass over its rows."""
+    losses = [model.evaluateEachIteration(view(train.where(F.col(fold_col) == f), f)) for f, model in zip(folds, models)]
+    rows = [(int(f), i + 1, float(v)) for f, own in zip(folds, losses) for i, v in enumerate(own)]
+    for i in range(max(map(len, losses))):
+        rows.append((-1, i + 1, float(sum(own[min(i, len(own) - 1)] for own in losses) / len(losses))))
+    return train.sparkSession.createDataFrame(rows, "fold int, iteration int, loss double")
 
 
 def pipeline(*stages) -> Pipeline:

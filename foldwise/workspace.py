@@ -26,7 +26,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="foldwise-")
-        spark.conf.set(_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
