@@ -1,63 +1,52 @@
 """Dropping lines that recur across documents, found by a tree of line templates.
 
-Lines are parsed as log templates are.  Words with a digit are variable fields, so dates, counts
-and ids don't keep two lines apart.  Lines that are then equal have one template.  Templates
-also merge where a few other words differ, such as a name or an edited word: a tree branches on
-the number of words, then on the words at the start, in the middle or at the end.  In each leaf
-the templates are held, position by position, against the earliest one; positions that differ
-are fields too, if they are few.  Leaves where others remain branch again, on more words.
-
-A template found in two or more documents is boilerplate or a copy.  Its first line stays and
-all later ones go.  Lines without a word are layout and stay.
+Lines are parsed as log templates are.  A tree of fixed depth branches on the number of words and
+on the first words, numbers masked.  In a leaf, a word that many different lines have at its place is
+constant there, and words with a digit and rare words are variable fields.  Lines with the same constant
+words make up a template, if only few of their words are fields.
+
+A line found in two or more documents word for word is boilerplate or a copy.  Lines that differ are
+only taken for one if their template holds many different lines from many documents, so a
+sentence isn't lost because another document has one like it.  The first line stays and all later
+ones go.  Lines without a word are layout and stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.quality import let
 from foldwise.llm.rows import WORD, packed, staged, table, text_key
 
-#: Words that a branch of the tree shares at first; it doubles wherever a leaf holds several templates.
-BRANCH_WORDS = 3
-#: Words with a digit are fields only beside this many constant words.
+#: Words at the start of a line that a leaf of the tree shares.
+LEAD_WORDS = 3
+#: Different lines, each first found in another document, that make up a template; also how many lines share a constant word.
+TEMPLATE_LINES = 10
+#: A template has this many constant words, and at least as many as fields.
 MIN_CONSTANT = 3
-#: Templates merge if at most one in this many constant words differs.
-WORDS_PER_CHANGE = 5
-FIELD = "<*>"
-#: Templates with more than one in this many lines are looked up in a broadcast table; there are fewer of them than this.
+#: At most one in this many words may be a field without a digit.
+WORDS_PER_FIELD = 5
+#: Keys that more than one in this many rows have are looked up in a broadcast table; there are fewer of them than this.
 FREQUENT = 1000
+#: Leaves up to this many (16 bytes each) are broadcast.
+BROADCAST_LEAVES = 1_000_000
 OTHER_SPACE = r"[\x09-\x0D]"
 
 
-def _mark(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(32767).cast("short")
-
-
-def template(line: Column, min_constant: int = MIN_CONSTANT) -> Column:
-    """Template of ``line``: kind (a hash of all words) and marks (a small hash of each word; NULL for short lines).
+def parse(line: Column) -> Column:
+    """``line`` as kind (a hash of all words), leaf and marks (a small hash of each word, -1 for one with a digit).
 
-    Without ``min_constant`` constant words, and at least as many as fields, a line stands for itself.
+    Lines too short for a template have no leaf and no marks.
     """
 
-    def masked(words: Column) -> Column:
-        def enough(own: Column) -> Column:
-            constant = F.size(F.filter(own, lambda w: w != FIELD))
-            return F.when((constant >= min_constant) & (2 * constant >= F.size(own)), own).otherwise(words)
-
-        fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-        return F.when(line.rlike("[0-9]"), let(fields, enough)).otherwise(words)
-
-    def parse(own: Column) -> Column:
-        marks = F.when(F.size(own) >= WORDS_PER_CHANGE, F.transform(own, _mark))
-        return F.struct(F.xxhash64(own).alias("kind"), marks.alias("marks"))
+    def parsed(words: Column) -> Column:
+        marks = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit(-1)).otherwise(F.hash(w).bitwiseAND(32767)).cast("short"))
+        marks = F.when(F.size(words) > MIN_CONSTANT, marks)
+        return let(marks, lambda m: F.struct(F.xxhash64(words).alias("kind"), F.when(m.isNotNull(), F.xxhash64(F.size(m), F.slice(m, 1, LEAD_WORDS))).alias("leaf"), m.alias("marks")))
 
     spaced = F.when(line.rlike(OTHER_SPACE), F.regexp_replace(line, OTHER_SPACE, " ")).otherwise(line)
-    words = F.array_remove(F.split(spaced, " ", -1), "")
-    return let(let(words, masked), parse)
+    return let(F.array_remove(F.split(spaced, " ", -1), ""), parsed)
 
 
 def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], often: Column) -> DataFrame:
@@ -66,66 +55,46 @@ def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], often: Column
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(found.filter(~often), keys))
 
 
-def _placed(rows: DataFrame, width: int) -> DataFrame:
-    """Each kind of ``rows`` (kind, marks) in its leaves, by ``width`` words at the start, in the middle and at the end."""
-    n = F.size("marks")
-    starts = F.array(F.lit(0), F.floor((n - width) / 2).cast("int"), n - width)
-    leaves = F.transform(starts, lambda start, k: F.xxhash64(n, k, F.slice("marks", start + 1, width)))
-    return rows.filter(n > width).select("kind", F.explode(leaves).alias("leaf"))
-
-
-def _neighbours(parsed: DataFrame, width: int, often: Column) -> DataFrame:
-    """The templates of ``parsed`` that share a leaf with another: kind, marks and first."""
-    placed = _placed(parsed, width)
-    leaves = placed.groupBy("leaf").agg((F.min("kind") != F.max("kind")).alias("several"), F.count(F.lit(1)).alias("n")).filter("several")
-    wanted = _looked_up(placed, staged(leaves), ["leaf"], often).select("kind").distinct()
-    kinds = parsed.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.first("marks").alias("marks"))
-    return staged(kinds.join(wanted, "kind", "left_semi"))
-
-
-def merged_templates(kinds: DataFrame, branch_words: int = BRANCH_WORDS, frequent: int = FREQUENT) -> DataFrame:
-    """Those of ``kinds`` (kind, marks, first) that nearly equal an earlier one of another document.
+def template_heads(parsed: DataFrame, kinds: DataFrame, template_lines: int = TEMPLATE_LINES, frequent: int = FREQUENT) -> DataFrame:
+    """The kinds of line that belong to a template, with the template's first line: kind and head.
 
-    ``first`` has the doc and place of a template's first line.
+    ``parsed`` has a row per line and ``kinds`` one per different line.  Only leaves with enough
+    different lines are looked into, and their words are counted place by place.
     """
-    pool, merged, width = kinds, [], branch_words
-    constant = F.size(F.filter("head.marks", lambda m: m != _mark(F.lit(FIELD))))
-    changed = F.size(F.filter(F.zip_with("marks", "head.marks", lambda a, b: a != b), lambda x: x))
-    near = (changed * WORDS_PER_CHANGE <= constant) & (F.col("first.doc") != F.col("head.first.doc"))
-    while True:
-        placed = _placed(pool, width)
-        held = staged(placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"))
-        if held.isEmpty():
-            break
-        often = F.col("held") * frequent > pool.count()
-        together = staged(_looked_up(placed, held, ["leaf"], often).join(pool, "kind"))
-        heads = together.groupBy("leaf", "held").agg(F.min(F.struct("first", "kind", "marks")).alias("head"))
-        pairs = _looked_up(together.drop("held"), heads, ["leaf"], often).filter(F.col("kind") != F.col("head.kind"))
-        judged = staged(pairs.groupBy("kind").agg(F.max(near).alias("near"), F.max("held").alias("held")))
-        merged.append(judged.filter("near").select("kind"))
-        pool = staged(pool.join(judged.filter("not near and held > 2"), "kind", "left_semi"))
-        width *= 2
-    return reduce(DataFrame.union, merged, kinds.select("kind").limit(0))
-
-
-def recurring_lines(
-    docs: DataFrame, branch_words: int = BRANCH_WORDS, min_constant: int = MIN_CONSTANT, frequent: int = FREQUENT
-) -> DataFrame:
+    leaves = staged(kinds.filter("leaf is not null").groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") >= template_lines).select("leaf"))
+    leaves = F.broadcast(leaves) if leaves.count() <= BROADCAST_LEAVES else leaves
+    held = staged(parsed.join(leaves, "leaf").groupBy("kind", "leaf").agg(F.first("marks").alias("marks"), F.min(F.struct("doc", "place")).alias("first")))
+    words = held.select("kind", "leaf", F.posexplode("marks").alias("at", "mark")).filter("mark >= 0")
+    constant = staged(words.groupBy("leaf", "at", "mark").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= template_lines))
+    often = F.col("n") * frequent > held.count()
+    same = _looked_up(words, constant, ["leaf", "at", "mark"], often).groupBy("kind").agg(
+        F.count(F.lit(1)).alias("constant"), F.sum(F.xxhash64("at", "mark").cast("decimal(38,0)")).alias("template")
+    )
+    n, fields = F.size("marks"), F.size(F.filter("marks", lambda m: m >= 0)) - F.col("constant")
+    enough = (F.col("constant") >= MIN_CONSTANT) & (2 * F.col("constant") >= n) & (fields * WORDS_PER_FIELD <= n)
+    kept = staged(held.join(same, "kind").filter(enough).select("kind", "leaf", "template", "first"))
+    templates = kept.groupBy("leaf", "template").agg(F.min("first").alias("head"), F.countDistinct("first.doc").alias("n"))
+    return _looked_up(kept, templates.filter(F.col("n") >= template_lines), ["leaf", "template"], often).select("kind", "head")
+
+
+def recurring_lines(docs: DataFrame, template_lines: int = TEMPLATE_LINES, frequent: int = FREQUENT) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to drop: doc_id, text_key and ``places``, counted from 0.
 
     The first line is that of the smallest doc_id.  Rows repeated exactly count as one document.
-    Lines of templates that more than one in ``frequent`` lines have are never shuffled by template.
+    Lines that more than one in ``frequent`` lines equal are never shuffled by their words.
     """
     line = F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
     lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line).filter(F.col("line").rlike(WORD))
-    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", template(F.col("line"), min_constant).alias("t"))
-    parsed = staged(parsed.select("doc", "place", "t.kind", "t.marks"))
+    parsed = lines.select(F.struct("doc_id", "text_key").alias("doc"), "place", parse(F.col("line")).alias("p"))
+    parsed = staged(parsed.select("doc", "place", "p.kind", "p.leaf", "p.marks"))
     often = F.col("n") * frequent > parsed.count()
-    merged = merged_templates(_neighbours(parsed, branch_words, often), branch_words, frequent).withColumn("merged", F.lit(True))
-    kinds = parsed.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("n"))
-    recurring = kinds.join(merged, "kind", "left").filter(F.col("merged") | (F.col("first.doc") != F.col("last_doc")))
-    recurring = staged(recurring.select("kind", "n", F.when(F.col("merged").isNull(), F.col("first")).alias("kept")))
-    found = _looked_up(parsed.drop("marks"), recurring, ["kind"], often)
+    kinds = staged(parsed.groupBy("kind").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("n"), F.first("leaf").alias("leaf")
+    ))
+    heads = template_heads(parsed, kinds, template_lines, frequent)
+    recurring = kinds.join(heads, "kind", "left").filter(F.col("head").isNotNull() | (F.col("first.doc") != F.col("last_doc")))
+    recurring = staged(recurring.select("kind", "n", F.coalesce("head", "first").alias("kept")))
+    found = _looked_up(parsed.select("doc", "place", "kind"), recurring, ["kind"], often)
     later = found.filter(~F.struct("doc", "place").eqNullSafe(F.col("kept")))
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places")).select("doc.*", "places")
 

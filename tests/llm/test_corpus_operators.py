@@ -137,24 +137,27 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert all(bytes(r["block"]).partition(blank.encode())[2] == (b"" if k in revisits else (html[k] or "").encode()) for k, r in found.items())
 
 
+NAMES = "Ann Ben Cleo Dan Eve Finn Gus Hana Ivo Jo Kim Lou".split()
+
+
 @pytest.mark.parametrize("frequent", [1, lines.FREQUENT])  # no template is frequent, every one is
-def test_later_recurring_lines_go(spark, frequent):
-    rows = [
-        (1, "Printed on 12 May by the office\nmine alone, said once\n"), (2, "first of all\nPrinted on 30 May by the office"),
-        (3, "Printed on 7 May by the office"), (4, None), (5, ""), (6, "1 2 3 4\nOk"), (7, "1 2 3 5\nOk"), (8, "same old line here\nsame old line here"),
-    ]
+def test_later_lines_of_a_template_go(spark, frequent):
+    rows = [(k, f"Printed on {k} May by the office\n{name}\nWe thank you both, {name} too, for the long talk") for k, name in enumerate(NAMES)]
+    rows += [(20, None), (21, ""), (22, "1 2 3 4\nOk"), (23, "1 2 3 5\nOk"), (24, "same old line here\nsame old line here"), (25, "We thank you both, Pip too, for the short walk")]
     found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), frequent=frequent)
-    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "first of all", 3: "", 7: "1 2 3 5"}
+    expected = {k: text if k in (0, 20, 21, 22, 24, 25) else text.split("\n")[1] for k, text in rows if k != 23} | {23: "1 2 3 5"}
+    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == expected
 
 
-def test_lines_with_a_few_other_words_recur(spark):
-    other = "We thank Ben Hill for the long talk and the tea they made"
-    rows = [
-        (1, "We thank Ann Lee for the long talk and the tea they made"), (2, f"{other}\nnew here\n{other}"), (3, "We thank Ann Lee for her short visit and a song that she sang"),
-        (4, "We thank Ann Lee for her short visit and one song that she sang"), (5, "Dear Ann Lee for the long talk and the tea they made us"),
+def test_sentences_that_a_few_others_resemble_stay(spark):
+    texts = [
+        "He was born in London", "He was born in Paris", "The treaty was finally signed by both of the kings", "The treaty was never signed by both of the kings",
+        "The population of Lyon was 20 in 1200", "The population of Lyon was 35 in 1300",
     ]
+    rows = [*enumerate(texts), *((k, f"{name} came home at {k} and went to bed, then slept for days") for k, name in enumerate(NAMES, 10))]
+    rows += [(40, "\n".join(f"Row {k} of the same long table" for k in range(30)))]  # many lines, but of one document
     found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows) | {2: "new here", 4: ""}
+    assert {r["row"]["doc_id"]: r["clean_text"] for r in found.collect()} == dict(rows)
 
 
 def test_lines_equal_word_for_word_recur_whatever_their_length(spark):
