@@ -33,8 +33,10 @@ MODEL = "piece_bpe_32k.model"
 PART_CHARS = 1 << 18
 #: Characters up to which words merge together; longer ones merge one by one.
 SHORT = 64
-#: Ids of known words beyond which a worker forgets them.
-HELD_IDS = 2_000_000
+#: Bytes of known words and their ids, roughly, beyond which a worker forgets them.
+HELD_BYTES = 1 << 26
+#: What a word takes beside its characters and ids.
+WORD_BYTES = 200
 #: Characters of the texts that are split into words at once.
 CHUNK_CHARS = 1 << 20
 
@@ -173,15 +175,16 @@ class Encoder:
         self.model, self.merges = model, Merges(model.pieces)
         alone = "" if any("\n" in piece for piece in model.pieces) else "\n"
         self.words = re.compile(f" *[^ {alone}]+| +|\n+")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
-        self.number = Numbers()
+    def forget(self) -> None:
+        self.number, self.characters = Numbers(), 0
         self.start, self.end, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self) -> None:
         """Merge the words that have a number but no ids yet."""
         new = list(islice(self.number, len(self.start), None))
+        self.characters += sum(map(len, new))
         size, order, ids = np.zeros(len(new), np.int64), [np.zeros(0, np.int64)], [self.ids]
         for length, group in groupby(sorted(range(len(new)), key=lambda k: len(new[k])), lambda k: len(new[k])):
             single = own = np.fromiter(group, np.int64)
@@ -205,8 +208,8 @@ class Encoder:
 
     def encode(self, texts: Iterable[str], first: Iterable[bool]) -> list[np.ndarray]:
         """Ids of each text.  ``first`` tells which begin a document; the model puts a space before those."""
-        if len(self.ids) > HELD_IDS:
-            self._forget()
+        if WORD_BYTES * len(self.number) + 2 * self.characters + 4 * len(self.ids) > HELD_BYTES:
+            self.forget()
         found = []
         for text, begins in zip(texts, first, strict=True):
             words = self.words.findall((" " if begins and text else "") + text.replace(SPACE, " "))
@@ -243,6 +246,7 @@ def encode_column(spark: SparkSession, model: PieceModel, text: Column, part: Co
             ends = np.cumsum([len(x) for x in ids])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.StructArray.from_arrays([lists, pa.array(restored)], ["ids", "restored"])
+        own.encoder.forget()  # the worker may go on to other work
 
     encode.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "struct<ids: array<int>, restored: boolean>")(text, part)
