@@ -7,13 +7,20 @@ state the same results in plain SQL over the raw tables; the tests compare both.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.scalars import clip, days_in_month, month_of_year, months_since, parse_day_month_year
 from foldwise.operators import clean as C
 from foldwise.operators import panel as P
+from foldwise.operators.encode import label_encode, label_vocabulary
+from foldwise.operators.metrics import regression_metrics
 from foldwise.operators.relational import active_grid, period_product
+from foldwise.operators.train import assemble
 from foldwise.sources.tables import read_table, save_stage
 from foldwise.workspace import checkpoint_root, join_path, run_dir
 
@@ -127,11 +134,18 @@ def monthly_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def stored_totals(clean: DataFrame) -> DataFrame:
+    """:func:`monthly_totals` written once to the checkpoint folder, so that grids take their shops,
+    items and units from it and daily rows are read once."""
+    checkpoint_root(clean.sparkSession)
+    return monthly_totals(clean).checkpoint()
+
+
 def active_monthly_grid(clean: DataFrame, items: DataFrame) -> DataFrame:
     """Per month: shops active that month x items sold that month, with clipped units,
     revenue and the item's category."""
-    grid = active_grid(clean, "date_block_num", "shop_id", "item_id")
-    totals = monthly_totals(clean)
+    totals = stored_totals(clean)
+    grid = active_grid(totals, "date_block_num", "shop_id", "item_id")
     out = (grid.join(totals, KEYS, "left")
            .join(items.select("item_id", "item_category_id"), "item_id", "left"))
     return out.select(
@@ -173,14 +187,13 @@ LEFT JOIN item_catalog c ON c.item_id = i.item_id
 def full_monthly_grid(spark: SparkSession, root: str, months: int = 34) -> DataFrame:
     """Every month x every shop seen in cleaned rows x every catalogue item, with the
     unclipped monthly units (0 where nothing was sold)."""
-    clean = clean_sales(read_table(spark, root, "daily_sales"))
+    totals = stored_totals(clean_sales(read_table(spark, root, "daily_sales")))
     items = read_table(spark, root, "item_catalog").select("item_id").distinct()
-    shops = clean.select("shop_id").distinct()
+    shops = totals.select("shop_id").distinct()
     month_seq = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("date_block_num")
     shop_months = shops.select("shop_id", month_seq)
     item_months = items.select("item_id", month_seq)
     grid = period_product(item_months, shop_months, "date_block_num", "item_id")
-    totals = monthly_totals(clean)
     return grid.join(totals, KEYS, "left").select(
         *KEYS, F.coalesce(F.col("_units"), F.lit(0.0)).alias("item_cnt_month"))
 
@@ -566,6 +579,8 @@ FEATURE_COLUMNS = [
     "pair_months_since_sale", "item_months_since_sale", "pair_age", "item_age",
     "month", "days", "item_category_id", "shop_id",
 ]
+#: What the catalogues' names tell about shops and categories.
+CATALOGUE_COLUMNS = ["shop_town", "shop_kind", "category_group"]
 
 
 def feature_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -580,7 +595,24 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
            .select(*KEYS, "item_category_id", F.lit(None).cast("double").alias("item_cnt_month")))
     # The panel feeds the lags and five group means: build it once in the checkpoint folder.
     checkpoint_root(spark)
-    panel = grid.unionByName(req).checkpoint()
+    panel = panel_features(grid.unionByName(req).checkpoint())
+    return with_catalogues(panel, read_table(spark, root, "shop_catalog"), read_table(spark, root, "item_categories"))
+
+
+def with_catalogues(panel: DataFrame, shops: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add numbered towns and kinds of shops (the first two words of their names) and groups of categories."""
+    words = F.split(F.trim(F.translate("shop_name", "!", "")), r"\s+")
+    shops = shops.select("shop_id", words[0].alias("shop_town"), F.get(words, F.lit(1)).alias("shop_kind"))
+    group = F.trim(F.split("item_category_name", r" - | \(")[0])
+    categories = categories.select("item_category_id", group.alias("category_group"))
+    for names, key in ((shops, "shop_id"), (categories, "item_category_id")):
+        cols = [c for c in names.columns if c != key]
+        panel = panel.join(label_encode(names, cols, label_vocabulary(names, cols)), key, "left")
+    return panel
+
+
+def panel_features(panel: DataFrame) -> DataFrame:
+    """Lag, lagged group-mean, recency, age and calendar features of a monthly panel, from month 12 on."""
     panel = P.period_lags(panel, PAIR, "date_block_num", "item_cnt_month", LAGS, prefix="lag_")
     panel = P.lagged_group_means(panel, PAIR, "date_block_num", "item_cnt_month", GROUP_MEANS)
     panel = _age(_recency(panel))
@@ -600,39 +632,66 @@ def sales_feature_panel(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
-def _regressor(seed: int = 11):
-    from pyspark.ml.regression import GBTRegressor
-    return GBTRegressor(featuresCol="features", labelCol="item_cnt_month", maxIter=25, maxDepth=6,
-                        stepSize=0.2, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=seed, maxBins=64)
+def fit_forecasters(rows: DataFrame, cols: list[str], trees: int | None = None) -> tuple[PipelineModel, int]:
+    """Boosted trees and a random forest on ``rows``, which predict columns ``boosted`` and ``forest``.
+
+    Rows marked ``held`` are fitted by neither.  Boosting stops once they are predicted no better, or
+    after ``trees`` trees; the number of its trees is returned too.
+    """
+    boosting = GBTRegressor(featuresCol="features", labelCol="item_cnt_month", predictionCol="boosted", maxIter=trees or 40,
+                            maxDepth=6, stepSize=0.2, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=11, maxBins=64)
+    if trees is None:
+        boosting = boosting.setParams(validationIndicatorCol="held", validationTol=0.0)
+    forest = RandomForestRegressor(featuresCol="features", labelCol="item_cnt_month", predictionCol="forest", numTrees=40,
+                                   maxDepth=8, seed=11, maxBins=64)
+    inputs = assemble(cols)
+    data = inputs.transform(rows)
+    boosted = boosting.fit(data)
+    return PipelineModel([inputs, boosted, forest.fit(data.where(~F.col("held")))]), boosted.getNumTrees
+
+
+def forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with both forecasts, their mean ``blend`` and ``naive``, last month's units, all within [0, 20]."""
+    out = model.transform(rows).withColumns({"boosted": clip("boosted", 0.0, 20.0), "forest": clip("forest", 0.0, 20.0), "naive": clip("lag_1", 0.0, 20.0)})
+    return out.withColumn("blend", (F.col("boosted") + F.col("forest")) / 2)
+
+
+def forecast_errors(scored: DataFrame, actual: str) -> DataFrame:
+    """RMSE of each forecast against ``actual``."""
+    errors = [regression_metrics(scored, actual, c).select(F.lit(c).alias("forecast"), "rmse") for c in ("naive", "boosted", "forest", "blend")]
+    return reduce(DataFrame.unionByName, errors)
+
+
+def backtest_sales_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The last known month forecast by boosted trees, a forest and their mean, beside the naive forecast
+    and the actual units.  That month's units only decide when boosting stops; the RMSE of each is stored."""
+    out_dir = out_dir or run_dir(spark, "backtest_sales_forecast")
+    last = FORECAST_MONTH - 1
+    panel = panel_features(_grid(spark, root).drop("revenue").checkpoint()).fillna(-1.0, FEATURE_COLUMNS)
+    save_stage(panel.withColumn("held", F.col("date_block_num") == last), join_path(out_dir, "panel"))
+    panel = spark.read.parquet(join_path(out_dir, "panel"))
+    model, _ = fit_forecasters(panel, FEATURE_COLUMNS)
+    scored = forecasts(model, panel.where("held")).select(*PAIR, F.col("item_cnt_month").alias("actual"), "naive", "boosted", "forest", "blend")
+    save_stage(scored, join_path(out_dir, "forecasts"))
+    scored = spark.read.parquet(join_path(out_dir, "forecasts"))
+    save_stage(forecast_errors(scored, "actual"), join_path(out_dir, "rmse"))
+    return scored
 
 
 def forecast_monthly_sales(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: clean daily rows, build and write the feature panel, hold out month 33
-    (validation RMSE against the naive last-month forecast is written), refit on months
-    12-33 and write one clipped forecast per request id."""
-    from pyspark.ml import Pipeline
-    from foldwise.operators.metrics import regression_metrics
-    from foldwise.operators.train import assemble
-
+    """Whole job: clean daily rows, build and write the feature panel, hold out month 33 (the RMSE of
+    each forecast is written), refit on months 12-33 with as many trees as served best, and
+    write one forecast per request id, the mean of boosted trees and a forest."""
     out_dir = out_dir or run_dir(spark, "forecast_monthly_sales")
-    panel = sales_feature_panel(spark, root, out_dir)
-    model_in = panel.fillna(-1.0, FEATURE_COLUMNS)
-    pipe = Pipeline(stages=[assemble(FEATURE_COLUMNS), _regressor()])
-    train = model_in.where(F.col("date_block_num").between(12, 32))
-    valid = model_in.where(F.col("date_block_num") == 33)
-    scored = pipe.fit(train).transform(valid).select(
-        "item_cnt_month", clip("prediction", 0.0, 20.0).alias("model"),
-        clip(F.col("lag_1"), 0.0, 20.0).alias("naive"))
-    report = (regression_metrics(scored, "item_cnt_month", "model").select(F.lit("model").alias("forecast"), "rmse")
-              .unionByName(regression_metrics(scored, "item_cnt_month", "naive")
-                           .select(F.lit("naive").alias("forecast"), "rmse")))
-    save_stage(report, join_path(out_dir, "validation_rmse"))
-    full = pipe.fit(model_in.where(F.col("date_block_num").between(12, 33)))
+    cols = [*FEATURE_COLUMNS, *CATALOGUE_COLUMNS]
+    panel = sales_feature_panel(spark, root, out_dir).fillna(-1.0, cols).withColumn("held", F.col("date_block_num") == FORECAST_MONTH - 1)
+    known = panel.where(F.col("date_block_num") < FORECAST_MONTH)
+    model, trees = fit_forecasters(known, cols)
+    save_stage(forecast_errors(forecasts(model, known.where("held")), "item_cnt_month"), join_path(out_dir, "validation_rmse"))
+    full, _ = fit_forecasters(known.withColumn("held", F.lit(False)), cols, trees)
+    pred = forecasts(full, panel.where(F.col("date_block_num") == FORECAST_MONTH)).select(*PAIR, F.col("blend").alias("item_cnt_month"))
     req = read_table(spark, root, "forecast_requests").select("ID", "shop_id", "item_id")
-    test = model_in.where(F.col("date_block_num") == FORECAST_MONTH)
-    pred = full.transform(test).select("shop_id", "item_id", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
-    sub = req.join(pred, PAIR, "left").select(
-        "ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month")).orderBy("ID")
+    sub = req.join(pred.dropDuplicates(PAIR), PAIR, "left").select("ID", F.coalesce("item_cnt_month", F.lit(0.0)).alias("item_cnt_month"))
     path = join_path(out_dir, "submission")
-    save_stage(sub, path)
+    save_stage(sub.orderBy("ID"), path)
     return spark.read.parquet(path).orderBy("ID")

@@ -52,3 +52,25 @@ def test_full_grid_size(spark, small_dir):
     from foldwise.sources.tables import read_table
     items = read_table(spark, small_dir, "item_catalog").select("item_id").distinct().count()
     assert grid.count() == 34 * clean.select("shop_id").distinct().count() * items
+
+
+def test_backtest_beats_the_naive_forecast(spark, small_dir):
+    grid = {(r["shop_id"], r["item_id"], r["date_block_num"]): r["item_cnt_month"]
+            for r in sales.monthly_shop_item_totals(spark, small_dir).where("date_block_num >= 32").collect()}
+    found = sales.backtest_sales_forecast(spark, small_dir).collect()
+    assert {(r["shop_id"], r["item_id"], 33): r["actual"] for r in found} == {k: v for k, v in grid.items() if k[2] == 33}
+    assert all(r["naive"] == grid.get((r["shop_id"], r["item_id"], 32), 0) for r in found)
+    assert all(0 <= r[c] <= 20 for r in found for c in ("boosted", "forest")) and all(r["blend"] == (r["boosted"] + r["forest"]) / 2 for r in found)
+    naive, blend = (sum((r[c] - r["actual"]) ** 2 for r in found) for c in ("naive", "blend"))
+    assert blend < naive
+
+
+def test_every_request_gets_a_forecast(spark, small_dir, tmp_path):
+    found = sales.forecast_monthly_sales(spark, small_dir, str(tmp_path)).collect()
+    requests = duck(small_dir).execute("SELECT ID FROM forecast_requests ORDER BY ID").fetchall()
+    assert [(r["ID"],) for r in found] == requests
+    assert all(0 <= r["item_cnt_month"] <= 20 for r in found)
+    rmse = {r["forecast"]: r["rmse"] for r in spark.read.parquet(f"{tmp_path}/validation_rmse").collect()}
+    assert rmse["blend"] < rmse["naive"]
+    panel = spark.read.parquet(f"{tmp_path}/panel")
+    assert panel.where("shop_town IS NULL OR category_group IS NULL").count() == 0
