@@ -85,7 +85,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP_K, query_block: int
 
     Returns query_id, rank, doc_id and score.  A word repeated in a query counts each time; A-Z count
     as a-z.  Equal scores rank by doc_id.  Documents that share no word with a query are no
-    result, so NULL and empty texts neither find nor are found.
+    result, so NULL and empty texts neither find nor are found.  Documents without a doc_id count in
+    the statistics of words, but as they can't be named, they are no results.
     """
     n_docs, mean_words = docs.agg(F.count("*"), F.coalesce(F.avg(word_count(F.col("text"))), F.lit(0.0))).first()
     n_blocks = max(1, math.ceil(queries.count() / query_block))
@@ -132,7 +133,7 @@ def _search_block(docs: DataFrame, queries: DataFrame, k: int, n_docs: int, mean
         columns = list(zip(*rows, strict=True)) or [[], [], []]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
 
-    best = docs.select("doc_id", "text").mapInArrow(find, "query_id long, doc_id long, score double")
+    best = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(find, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 

@@ -128,7 +128,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) to deduplicated WARC files below ``path``, which must not exist.
 
-    A NULL html is an empty payload.  Rows that repeat an id and its payload are all responses.
+    A NULL html is an empty payload, a NULL page_id an empty header.  Rows that repeat an id and its payload are all responses.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     headers = pages.select("page_id", "url", "html", base32_sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("payload_bytes"))
@@ -142,7 +142,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     h = F.col("headers")
     http_length = F.regexp_extract(F.col("block").cast("string"), r"(?s)^HTTP/.*?\r\nContent-Length: (\d+)\r\n\r\n", 1)
     records = read_archives(spark, path).select(
-        h["x-page-id"].cast("long").alias("page_id"), http_length.cast("long").alias("payload_bytes"),
+        h["x-page-id"].try_cast("long").alias("page_id"), http_length.cast("long").alias("payload_bytes"),
         F.substring_index(h["warc-payload-digest"], ":", -1).alias("payload_digest"), h["warc-type"].alias("record_type"),
         h["warc-record-id"].alias("id"), h["warc-refers-to"].alias("original"),
     )

@@ -234,3 +234,27 @@ def test_pieces_equal_the_models_own_library(docs):
 ])
 def test_empty_tables_give_empty_results(nothing, operator):
     assert operator(nothing).count() == 0
+
+
+def test_rows_without_an_id_break_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(None, "cat sat"), (1, "cat sat"), (2, "dog ran")], "doc_id long, text string")
+    found = search.search(rows, rows.filter("doc_id = 1").withColumnRenamed("doc_id", "query_id"))
+    assert [r["doc_id"] for r in found.collect()] == [1]
+    pages = spark.createDataFrame([(None, "http://a", "x"), (1, "http://b", "y"), (2, "http://b", "y")], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: (r["record_type"], r["refers_to"]) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {None: ("response", None), 1: ("revisit", 2), 2: ("response", None)}
+
+
+def test_pipeline_stages_keep_columns_whatever_their_names(spark):
+    texts = [*(" ".join(random.Random(k).choices(WORDS, k=40)) for k in range(12)), None, "", "12 ?"]
+    rows = [(k, t, "en", "a", 0, "mine", k) for k, t in enumerate([*texts, texts[3]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, language string, `a.b` int")
+    for table in (docs, docs.limit(0)):
+        now = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            now = stage(spark, now, "")
+            assert now.columns == docs.columns
+        left = now.select("doc_id", "language", "`a.b`").distinct().collect()
+        assert sorted(r["doc_id"] for r in left) == (list(range(12)) if table is docs else [])
+        assert all(r["language"] == "mine" and r["a.b"] == r["doc_id"] for r in left)
