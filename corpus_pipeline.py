@@ -14,22 +14,22 @@ from foldwise.llm.language import UNDETERMINED, identify_languages
 from foldwise.llm.lines import drop_recurring_lines
 from foldwise.llm.mixing import mix_documents
 from foldwise.llm.pieces import default_model, encode_documents
-from foldwise.llm.rows import WORD
+from foldwise.llm.rows import WORD, packed
 from foldwise.llm.simhash import drop_near_duplicates
 from foldwise.workspace import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; drop documents in none: without a text or without a letter."""
-    found = identify_languages(docs).filter(F.col("language.lang") != UNDETERMINED)
-    return found.select(*(F.col("language.lang").alias(c) if c == "lang" else F.col(c) for c in docs.columns))
+    found = identify_languages(packed(docs, "doc_id", "text", "lang")).filter(F.col("language.lang") != UNDETERMINED)
+    return found.select(*(F.col("language.lang" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that earlier documents have, then documents of which nothing is left."""
     cleaned = drop_recurring_lines(docs).filter(F.col("clean_text").rlike(WORD))
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
-    return cleaned.select(*(new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    return cleaned.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
