@@ -92,7 +92,11 @@ def cross_fit(train: DataFrame, test: DataFrame | None, id_col: str, fold_col: s
     ``parallelism > 1`` fold fits are submitted as concurrent Spark jobs.  ``view(rows, f)``
     gives rows as the model of fold f sees them, for features that depend on the fold left out."""
     def fit_one(f: int):
-        return estimator.fit(view(train.where(F.col(fold_col) != f), f))
+        rows = view(train.where(F.col(fold_col) != f), f).persist()  # boosting reads its stopping rows once per tree
+        try:
+            return estimator.fit(rows)
+        finally:
+            rows.unpersist()
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
