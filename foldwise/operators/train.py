@@ -18,8 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.scalars import map_values
 from foldwise.operators.encode import minmax_scale
-from foldwise.operators.ordering import average_rank
+from foldwise.operators.ordering import average_rank, with_prefix_sums
+from foldwise.workspace import checkpoint_root
 
 
 def blend_columns(cols: Sequence[str], method: str = "arithmetic") -> Column:
@@ -126,6 +128,30 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def fit_one_vs_rest(rows: DataFrame, label: str, classes: Sequence[int], estimator: Estimator) -> list:
+    """One binary model for each class against all others, fitted side by side.
+
+    ``estimator`` reads its label from ``is_class`` and its weights from ``weight``, which give all
+    classes that ``rows`` have the same total.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    total = sum(counts.values())
+    weighted = rows.withColumn("weight", map_values(label, {c: total / (len(counts) * n) for c, n in counts.items()})).persist()
+    try:
+        with ThreadPoolExecutor(len(classes)) as pool:
+            return list(pool.map(lambda c: estimator.fit(weighted.withColumn("is_class", (F.col(label) == c).cast("double"))), classes))
+    finally:
+        weighted.unpersist()
+
+
+def class_probabilities(rows: DataFrame, models: Sequence, names: Sequence[str]) -> DataFrame:
+    """``rows`` with the probability of each class by its model, scaled to a sum of 1."""
+    for model, name in zip(models, names, strict=True):
+        rows = model.transform(rows).withColumn(name, positive_probability()).drop("rawPrediction", "probability", "prediction")
+    total = sum((F.col(name) for name in names[1:]), F.col(names[0]))
+    return rows.withColumns({name: F.col(name) / total for name in names})
+
+
 def importance_summary(spark, models: Sequence, features: Sequence[str]) -> DataFrame:
     """Impurity importance of each feature per fold model, summarised over folds:
     ``(feature, mean_importance, std_importance, folds_used, rank)``; rank 1 is the
@@ -182,31 +208,50 @@ def kappa_from_counts(counts, cuts) -> float:
     return 1.0 - (n * (y - p) ** 2).sum() / expected
 
 
-def optimize_cuts(df: DataFrame, score: str, label: str, start=(0.5, 1.5, 2.5), grid: int = 200,
-                  sweeps: int = 4) -> tuple[list[float], float, float]:
-    """Cut points on a continuous score that maximise quadratic kappa against an ordinal
-    label, by coordinate search from ``start``.
+def _cut_kappa(passed, totals) -> float:
+    """Quadratic kappa from how many rows, and what sum of labels, lie above each cut (ascending)."""
+    n, sy, syy = totals
+    sp = sum(rows for rows, _ in passed)
+    spp = sum((2 * i + 1) * rows for i, (rows, _) in enumerate(passed))
+    expected = syy + spp - 2 * sy * sp / n
+    return 1.0 - (syy + spp - 2 * sum(labels for _, labels in passed)) / expected if expected > 0 else 0.0
 
-    Scores are first rounded to a grid of ``grid`` steps between their min and max, so the
-    aggregated ``(score, label, count)`` table that the search evaluates is bounded by
-    ``grid x classes`` rows whatever the data size.  Returns (cuts, start kappa, kappa).
-    """
-    import numpy as np
 
-    lo, hi = df.agg(F.min(score), F.max(score)).collect()[0]
-    if lo is None or hi == lo:
+def optimize_cuts(df: DataFrame, score: str, label: str, start=(0.5, 1.5, 2.5)) -> tuple[list[float], float, float]:
+    """The cut points on a continuous score with the highest quadratic kappa against an ordinal label.
+
+    Returns (cuts, kappa of ``start``, kappa).  A row's class is the number of cuts below its score.
+    No set of cuts does better; ``start`` is kept if none beats it.  Rows without score or label don't count.
+
+    Disagreement and its expected value are both sums over the cuts, of terms that depend only on the
+    rows above a cut.  For a fixed kappa the best place of every cut is therefore one minimum over the
+    running totals of the distinct scores.  Repeating this with the kappa reached so far ends at the
+    optimum after a few rounds, each a single aggregate however many scores there are.
+    """
+    known = df.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label")).dropna()
+    above = [F.struct(F.count_if(F.col("score") > c).alias("rows"), F.coalesce(F.sum(F.when(F.col("score") > c, F.col("label"))), F.lit(0.0)).alias("labels"))
+             for c in sorted(start)]
+    first = known.agg(F.count(F.lit(1)), F.sum("label"), F.sum(F.col("label") ** 2), F.min("score"), *above).first()
+    n, sy, syy, lowest = first[:4]
+    if not n:
         return list(start), 0.0, 0.0
-    step = (hi - lo) / grid
-    binned = df.select(((F.round((F.col(score) - lo) / step)) * step + lo).alias("_s"), F.col(label).alias("_y"))
-    counts = [tuple(r) for r in binned.groupBy("_s", "_y").count().collect()]
-    cuts = list(start)
-    base = kappa_from_counts(counts, cuts)
-    candidates = np.unique(np.array([c[0] for c in counts]))
-    for _ in range(sweeps):
-        for i in range(len(cuts)):
-            lo_i = cuts[i - 1] if i > 0 else -np.inf
-            hi_i = cuts[i + 1] if i + 1 < len(cuts) else np.inf
-            options = [c for c in np.concatenate([candidates, [cuts[i]]]) if lo_i < c < hi_i]
-            best = max(options, key=lambda c: kappa_from_counts(counts, cuts[:i] + [float(c)] + cuts[i + 1:]))
-            cuts[i] = float(best)
-    return cuts, base, kappa_from_counts(counts, cuts)
+    cuts, base = sorted(start), _cut_kappa(first[4:], (n, sy, syy))
+    per_score = known.groupBy("score").agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("labels"))
+    checkpoint_root(df.sparkSession)
+    running = with_prefix_sums(per_score, "score", ["rows", "labels"]).select(
+        "score", (n - F.col("rows_cum")).alias("rows"), (sy - F.col("labels_cum")).alias("labels")).checkpoint()
+    best = base
+    while True:
+        ratio = min(1.0, 1.0 - best)  # one class for all rows has kappa 0
+
+        def loss(i: int, rows, labels, ratio=ratio):
+            return rows * ((2 * i + 1) * (1 - ratio) + 2 * ratio * sy / n) - 2 * labels
+
+        found = running.agg(*[
+            F.min(F.struct(loss(i, F.col("rows"), F.col("labels")).alias("loss"), "score", "rows", "labels")) for i in range(len(cuts))]).first()
+        places = [(r["score"], r["rows"], r["labels"]) if r["loss"] < loss(i, n, sy) else (lowest - 1.0, n, sy) for i, r in enumerate(found)]
+        places.sort()
+        kappa = _cut_kappa([p[1:] for p in places], (n, sy, syy))
+        if kappa <= best + 1e-12:
+            return cuts, base, best
+        cuts, best = [p[0] for p in places], kappa

@@ -201,13 +201,9 @@ GROUP BY e.game_session
 """
 
 
-def learner_example_group_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per training example, how the user's examples look overall and on the same title:
-    their number, and prior durations and prior events across them."""
-    ex = learner_history_examples(spark, root).select(SESSION, USER, "title", "prior_duration")
-    checkpoint_root(spark)
-    # Both aggregates and the result read the examples: build them once.
-    ex = ex.join(prior_session_type_counts(spark, root).select(SESSION, "prior_events"), SESSION).checkpoint()
+def with_group_stats(ex: DataFrame) -> DataFrame:
+    """``ex`` with the number of its user's examples and titles, and how their prior durations and
+    prior events spread over all of them and over those of the same title."""
 
     def spread(prefix: str) -> list:
         return [F.avg("prior_duration").alias(f"{prefix}duration_mean"), F.stddev_samp("prior_duration").alias(f"{prefix}duration_std"),
@@ -216,8 +212,18 @@ def learner_example_group_stats(spark: SparkSession, root: str) -> DataFrame:
 
     per_user = ex.groupBy(USER).agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("title").alias("titles"), *spread(""))
     per_title = ex.groupBy(USER, "title").agg(*spread("title_"))
-    out = ex.drop("prior_duration", "prior_events").join(per_user, USER).join(per_title, [USER, "title"])
-    return out.select(SESSION, USER, "title", *per_user.columns[1:], *per_title.columns[2:])
+    out = ex.join(per_user, USER).join(per_title, [USER, "title"])
+    return out.select(*ex.columns, *per_user.columns[1:], *per_title.columns[2:])
+
+
+def learner_example_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per training example, how the user's examples look overall and on the same title:
+    their number, and prior durations and prior events across them."""
+    ex = learner_history_examples(spark, root).select(SESSION, USER, "title", "prior_duration")
+    checkpoint_root(spark)
+    # Both aggregates and the result read the examples: build them once.
+    ex = ex.join(prior_session_type_counts(spark, root).select(SESSION, "prior_events"), SESSION).checkpoint()
+    return with_group_stats(ex).drop("prior_duration", "prior_events")
 
 
 LEARNER_EXAMPLE_GROUP_STATS_SQL = f"""
