@@ -88,10 +88,26 @@ def assign_buckets(df: DataFrame, key: str, partition_cols: Sequence[str] = (),
     else:
         row = df.agg(agg).collect()[0]
         withb = df.withColumn(_BOUNDS, F.lit(row[0]).cast(T.ArrayType(T.DoubleType())))
-    bucket = F.coalesce(F.size(F.filter(F.col(_BOUNDS), lambda b: b < k)), F.lit(0))
+    # The number of bounds below the key, by halving steps: a handful of comparisons a row for any number of ranges.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(_BOUNDS, at + step - 1) < k, at + step).otherwise(at))
     return withb.withColumn(_BKT, F.when(k.isNull(), F.lit(0)).otherwise(bucket)).drop(_BOUNDS)
 
 
+def split_large_groups(df: DataFrame, keys: Sequence[str], order: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``name``, which cuts large groups into consecutive parts that a window can handle by itself.
+
+    It is 0 in most groups.  In a group that holds more than one in ``buckets`` of all rows it is the
+    row's range of ``order``, from 1.  Ranges are cut over all rows, so no part is much larger than one
+    range, whatever share of the rows a group has.  Fewer than ``buckets`` groups can be that large.
+    """
+    n = buckets or _default_buckets(df)
+    fair = df.agg((F.count(F.lit(1)) / n).alias("n")).scalar()
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_fw_n")).where(F.col("_fw_n") > fair)
+    marked = null_safe_join(assign_buckets(df, order, buckets=n), F.broadcast(large), keys, "left")
+    return marked.withColumn(name, F.when(F.col("_fw_n").isNotNull(), F.col(_BKT) + 1).otherwise(0)).drop("_fw_n", _BKT)
+
+
 def _bucket_offsets(bucketed: DataFrame, partition_cols: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """Per (group, bucket): totals of all earlier buckets of the group (one row per bucket)."""
     totals = bucketed.groupBy(*partition_cols, _BKT).agg(*[e.alias(f"_t_{n}") for n, e in sums.items()])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.scalars import clip
+from foldwise.operators.ordering import null_safe_join, split_large_groups
 
 
 def _w(keys: Sequence[str], period: str):
@@ -55,14 +56,25 @@ def period_diff(df: DataFrame, keys: Sequence[str], period: str, col: str, name:
     return df.withColumn(name, F.coalesce(F.col(col) - prev, F.lit(0.0)))
 
 
-def neighbour_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], col: str,
+def neighbour_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, range_by: str,
                      prefix: str = "") -> DataFrame:
-    """Previous and next row's value per entity in ``order``, and the differences."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev, nxt = F.lag(col).over(w), F.lead(col).over(w)
-    return (df.withColumn(f"{prefix}prev_amt", prev).withColumn(f"{prefix}next_amt", nxt)
-              .withColumn(f"{prefix}diff_prev", F.col(col) - F.col(f"{prefix}prev_amt"))
-              .withColumn(f"{prefix}diff_next", F.col(col) - F.col(f"{prefix}next_amt")))
+    """Previous and next row's value per entity in ``order``, and the differences.
+
+    ``range_by`` is a number that never falls along ``order``.  By it, an entity with very many rows is
+    cut into parts, and each part gets the last value of the part before and the first of the next.
+    """
+    d = split_large_groups(df, keys, range_by, "_fw_part")
+    w = Window.partitionBy(*keys, "_fw_part").orderBy(*order)
+    value, at = F.struct(F.col(col).alias("v")), F.struct(*order)  # a struct tells a missing row from a NULL value
+    parts = d.where(F.col("_fw_part") > 0).groupBy(*keys, "_fw_part").agg(F.min_by(value, at).alias("first"), F.max_by(value, at).alias("last"))
+    across = Window.partitionBy(*keys).orderBy("_fw_part")
+    borders = parts.select(*keys, "_fw_part", F.lag("last").over(across).alias("_fw_before"), F.lead("first").over(across).alias("_fw_after"))
+    near = d.withColumns({"_fw_prev": F.lag(value).over(w), "_fw_next": F.lead(value).over(w)})
+    near = null_safe_join(near, borders, [*keys, "_fw_part"], "left")
+    out = near.withColumns({f"{prefix}prev_amt": F.coalesce("_fw_prev", "_fw_before")["v"], f"{prefix}next_amt": F.coalesce("_fw_next", "_fw_after")["v"]})
+    return (out.withColumn(f"{prefix}diff_prev", F.col(col) - F.col(f"{prefix}prev_amt"))
+               .withColumn(f"{prefix}diff_next", F.col(col) - F.col(f"{prefix}next_amt"))
+               .drop("_fw_part", "_fw_prev", "_fw_next", "_fw_before", "_fw_after"))
 
 
 def periods_since_last(df: DataFrame, keys: Sequence[str], period: str, active: Column,

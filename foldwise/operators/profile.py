@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import null_safe_join, with_prefix_sums
+from foldwise.operators.ordering import null_safe_join, split_large_groups, with_prefix_sums
 
 
 def scalar(df: DataFrame, expr: Column) -> Column:
@@ -81,8 +81,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
 
     Rows are first reduced to counts per distinct value; positions come from running sums
     of those counts.  With ``few_groups`` the running sums use the bucketed global order
-    (no single-task window even for one group); otherwise a window per group.  No group's
-    values are ever buffered in memory, unlike the ``percentile`` aggregate.
+    (no single-task window even for one group); otherwise a window per group, in which
+    groups with very many values are cut into ranges.  No group's values are ever buffered
+    in memory, unlike the ``percentile`` aggregate.
     Output: one row per group with ``n`` and ``{prefix}{i}`` for each probability.
     """
     vc = (df.where(F.col(value).isNotNull()).groupBy(*group_cols, value)
@@ -90,8 +91,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
     if few_groups:
         cum = with_prefix_sums(vc, value, ["_fw_c"], group_cols, inclusive=True)
     else:
-        w = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        cum = vc.withColumn("_fw_c_cum", F.sum("_fw_c").over(w))
+        vc = split_large_groups(vc, group_cols, value, "_fw_part")
+        w = Window.partitionBy(*group_cols, "_fw_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        earlier = Window.partitionBy(*group_cols).orderBy("_fw_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = vc.where(F.col("_fw_part") > 0).groupBy(*group_cols, "_fw_part").agg(F.sum("_fw_c").alias("_fw_own"))
+        offsets = parts.select(*group_cols, "_fw_part", F.sum("_fw_own").over(earlier).alias("_fw_offset"))
+        cum = null_safe_join(vc.withColumn("_fw_run", F.sum("_fw_c").over(w)), offsets, [*group_cols, "_fw_part"], "left")
+        cum = cum.withColumn("_fw_c_cum", F.col("_fw_run") + F.coalesce("_fw_offset", F.lit(0)))
     cum = cum.withColumn("_fw_before", F.col("_fw_c_cum") - F.col("_fw_c"))
     n = cum.groupBy(*group_cols).agg(F.sum("_fw_c").alias("n"))
     cum = null_safe_join(cum, n, list(group_cols)) if group_cols else cum.withColumn("n", scalar(n, F.max("n")))

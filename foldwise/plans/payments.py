@@ -550,9 +550,10 @@ FROM g
 
 def payment_neighbour_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Previous and next amount of the same uid (train before test, then time, then id)."""
-    d = holder_keys(pooled_payments(spark, root)).withColumn(
-        "_split_order", F.when(F.col("split") == "train", 0).otherwise(1))
-    out = P.neighbour_deltas(d, ["uid"], ["_split_order", "TransactionDT", ID], "TransactionAmt")
+    d = holder_keys(pooled_payments(spark, root).select("split", ID, "TransactionDT", "TransactionAmt", "card1", "card2", "card3", "card5", "addr1", "addr2"))
+    # Train lies before test, whatever the times say: 2**40 seconds are more than any time.
+    d = d.withColumn("_when", F.col("TransactionDT") + F.when(F.col("split") == "train", 0).otherwise(2**40))
+    out = P.neighbour_deltas(d, ["uid"], ["_when", ID], "TransactionAmt", range_by="_when")
     return out.select(ID, "prev_amt", "next_amt", "diff_prev", "diff_next")
 
 
