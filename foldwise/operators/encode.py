@@ -4,6 +4,7 @@ join, so fitted state is a DataFrame rather than a driver-side dictionary."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -226,3 +227,15 @@ def minmax_scale(df: DataFrame, col: str, name: str, by: Sequence[str] = (),
 def cooccurrence(df: DataFrame, a: str, b: str) -> DataFrame:
     """Count of each non-NULL ``b`` value seen with each ``a`` value (long form)."""
     return df.where(F.col(b).isNotNull()).groupBy(a, b).agg(F.count(F.lit(1)).alias("count"))
+
+
+def column_products(df: DataFrame, columns: Sequence[str], n: int, seed: int = 0) -> DataFrame:
+    """Add the products of two seeded samples of ``n`` numeric columns each, named like ``a_x_b``.
+
+    Two columns are multiplied once, whichever sample they come from, and none by itself.  A product
+    is NULL where a factor is.
+    """
+    rng = Random(seed)
+    left, right = (rng.sample(sorted(columns), n) for _ in range(2))
+    pairs = sorted({(min(a, b), max(a, b)) for a in left for b in right if a != b})
+    return df.withColumns({f"{a}_x_{b}": F.col(a) * F.col(b) for a, b in pairs})

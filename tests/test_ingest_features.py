@@ -4,6 +4,7 @@ their SQL statements and on texts that CSV files easily change."""
 import pytest
 
 from foldwise.plans import ingest, payment_features
+from foldwise.plans.payments import POOLED_SQL
 from foldwise.sources.tables import read_csv, write_csv
 from tests.conftest import assert_same, duck
 
@@ -39,3 +40,12 @@ def test_audit_counts_by_hand(spark):
     assert found == {"t": (4, 1, 2, 2, False), "x": (4, 1, 2, 2, False)}
     empty = ingest.audit_columns({"none": df.limit(0)}).collect()
     assert [tuple(r)[2:] for r in empty] == [(0, 0, 0, 0, True)] * 2
+
+
+def test_products_of_sampled_columns(spark, odd_dir):
+    found = payment_features.payment_feature_products(spark, odd_dir)
+    assert found.columns == payment_features.payment_feature_products(spark, odd_dir).columns
+    pairs = [c.split("_x_") for c in found.columns[2:]]
+    assert len(pairs) >= 15 and all(a < b for a, b in pairs)
+    products = ", ".join(f"{a} * {b} AS {a}_x_{b}" for a, b in pairs)
+    assert_same(found, duck(odd_dir), f"WITH pooled AS ({POOLED_SQL}) SELECT TransactionID, split, {products} FROM pooled")
