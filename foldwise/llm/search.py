@@ -1,83 +1,139 @@
-"""Exact top-k search by BM25 over sharded inverted indexes with block-max pruning.
-
-Every task indexes its own documents: for each word the documents that hold it, and for each
-block of documents the most that word can add to a score there.  A query sums these bounds,
-scores the most promising blocks, and then only blocks that can still reach its k-th best
-score.  Word statistics are those of the whole collection, so shards' scores compare and the
-merged lists are exact.  Queries are handled in blocks of bounded size, each against all
-documents.
+"""Exact top-k search by BM25 over a stored, sharded index with block-max pruning.
+
+Documents are indexed once, as the hashes of their words with their counts.  Queries are handled in
+blocks of bounded size, each against all documents.  A task inverts the index for the words that a
+block asks for.  Few documents hold a rare word, so their lists are added up first.  Frequent words
+have a bound for each block of documents: only documents whose rare words and bound can still reach
+a query's k-th best score get their frequent words added, by one matrix product for many queries.
+What is left is scored again in full precision.  Word statistics are those of the whole
+collection, so shards' scores compare and the merged lists are exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.rows import ranges, staged, table, word_count
+from foldwise.llm.rows import ranges, staged, table
 
 K1, B = 1.2, 0.75
 TOP_K = 10
 #: Queries that every task holds at once.
 QUERY_BLOCK = 4096
+#: Queries scored by one matrix product.
+QUERY_TILE = 64
 #: Documents that share one bound per word.
 DOC_BLOCK = 32
+#: Words in at least this share of a shard's documents are frequent; no more than the limit are.
+FREQUENT_SHARE, FREQUENT_LIMIT = 1 / 20, 1024
+#: Sums of that many single-precision numbers are off by a smaller share than this.
+SLACK = 1e-4
+#: Texts whose words are counted at once.
+INDEXED_ROWS = 2048
+
+
+def count_words(texts: pa.Array) -> pa.RecordBatch:
+    """Per text its number of words, the hashes of its different ``terms``, ascending, and how often each occurs."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    text, words = pc.list_parent_indices(words), words.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    text, words = text.filter(filled).to_numpy(), words.filter(filled).dictionary_encode()
+    hashes = hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    known, term = np.unique(hashes, return_inverse=True)
+    cells = np.sort(text * max(1, len(known)) + term[words.indices.to_numpy()])
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    owner, term = np.divmod(cells[first], max(1, len(known)))
+    ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+    times = np.diff(first, append=len(cells)).astype(np.int32)
+    columns = [pa.array(np.bincount(text, minlength=len(texts))), pa.ListArray.from_arrays(ends, known[term]), pa.ListArray.from_arrays(ends, times)]
+    return pa.RecordBatch.from_arrays(columns, ["n_words", "terms", "counts"])
+
+
+def index_documents(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` (doc_id, text) as doc_id and the columns of :func:`count_words`."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, INDEXED_ROWS):
+                rows = np.arange(first, min(first + INDEXED_ROWS, batch.num_rows))
+                part = batch.take(pa.array(rows))  # a copy, as Arrow misreads some slices when it lowers text
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *count_words(part["text"]).columns], ["doc_id", "n_words", "terms", "counts"])
 
-
-def _words(text: pa.Scalar) -> list[bytes]:
-    return (text.as_py() or b"").lower().split()
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return staged(texts.mapInArrow(index, "doc_id long, n_words long, terms array<long>, counts array<int>"))
 
 
 class Shard:
-    """Inverted index of some documents over the words of ``vocabulary`` (word to number)."""
-
-    def __init__(self, texts: pa.Array, vocabulary: dict[bytes, int], idf: np.ndarray, mean_words: float):
-        terms, owners, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-        for k, text in enumerate(texts.cast(pa.large_binary())):
-            words = _words(text)
-            lengths.append(len(words))
-            own = np.array([t for w in words if (t := vocabulary.get(w)) is not None], np.int64)
-            terms.append(own)
-            owners.append(np.full(len(own), k))
-        size = max(1, len(texts))
-        cells, tf = np.unique(np.concatenate(terms) * size + np.concatenate(owners), return_counts=True)
-        term, self.doc = cells // size, cells % size
-        norm = K1 * (1 - B + B * np.array(lengths) / max(mean_words, 1e-9))
-        self.gain = idf[term] * tf * (K1 + 1) / (tf + norm[self.doc])
-        blocks = self.n_blocks = -(-size // DOC_BLOCK)
-        self.size = size
-        spans = term * blocks + self.doc // DOC_BLOCK
-        self.start = np.flatnonzero(np.diff(spans, prepend=-1))
-        self.end = np.append(self.start[1:], len(spans))
-        self.block = spans[self.start] % blocks
-        self.bound = np.maximum.reduceat(self.gain, self.start) if len(spans) else np.zeros(0)
-        self.first = np.searchsorted(spans[self.start] // blocks, np.arange(len(idf) + 1))
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores of a query, surely all that are among the best k and reach ``floor``."""
-        spans, of = ranges(self.first[terms], self.first[terms + 1])
-        weight = weights[of]
-        bound = np.bincount(self.block[spans], self.bound[spans] * weight, self.n_blocks) * (1 + 1e-9)
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        left = bound > 0
-        best = np.zeros(self.n_blocks, bool)
-        best[np.argsort(-bound)[: max(4, k // 2)]] = True
-        for chosen in (best, ~best):  # the first blocks raise the floor for the others
-            use = chosen & left & (bound >= floor)
-            mine = use[self.block[spans]]
-            at, span = ranges(self.start[spans[mine]], self.end[spans[mine]])
-            total = np.bincount(self.doc[at], self.gain[at] * weight[mine][span], self.size)
-            hit = np.flatnonzero(total)
-            docs, scores = np.append(docs, hit), np.append(scores, total[hit])
-            if len(scores) >= k:
-                floor = max(floor, np.partition(scores, -k)[-k])
-        keep = scores >= floor
-        return docs[keep], scores[keep]
+    """Some indexed documents, inverted for the words ``known`` (hashes, ascending) that queries ask for."""
+
+    def __init__(self, batch: pa.RecordBatch, known: np.ndarray, idf: np.ndarray, mean_words: float):
+        self.size = batch.num_rows
+        terms = batch["terms"].flatten().to_numpy()
+        term = np.minimum(np.searchsorted(known, terms), len(known) - 1).astype(np.int32)
+        asked = np.flatnonzero(known[term] == terms)
+        self.term, doc = term[asked], pc.list_parent_indices(batch["terms"]).to_numpy()[asked].astype(np.int32)
+        tf = batch["counts"].flatten().to_numpy()[asked]
+        del terms, term, asked
+        norm = K1 * (1 - B + B * batch["n_words"].to_numpy() / max(mean_words, 1e-9))
+        self.gain = idf[self.term] * tf * (K1 + 1) / (tf + norm[doc])
+        self.start = np.searchsorted(doc, np.arange(self.size + 1))
+        holders = np.bincount(self.term, minlength=len(known))
+        frequent = np.argsort(-holders)[:FREQUENT_LIMIT]
+        frequent = frequent[holders[frequent] >= max(1, self.size * FREQUENT_SHARE)]
+        #: Row of each frequent word in the matrix of gains; -1 for the others.
+        self.row = np.full(len(known), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        row = self.row[self.term]
+        n_blocks = -(-self.size // DOC_BLOCK)
+        self.gains = np.zeros((len(frequent), n_blocks * DOC_BLOCK), np.float32)
+        own = np.flatnonzero(row >= 0)
+        self.gains[row[own], doc[own]] = self.gain[own]
+        self.bounds = self.gains.reshape(len(frequent), n_blocks, DOC_BLOCK).max(2)
+        rare = np.flatnonzero(row < 0)
+        del own, row
+        rare = rare[np.argsort(self.term[rare])]
+        self.rare_doc, self.rare_gain = doc[rare], self.gain[rare]
+        self.first = np.searchsorted(self.term[rare], np.arange(len(known) + 1))
+        self.weight = np.zeros(len(known))
+
+    def estimates(self, queries: list[tuple[np.ndarray, np.ndarray]], floors: np.ndarray) -> np.ndarray:
+        """Scores of all documents (columns) for ``queries``, off by ``SLACK`` at most; those that can't reach their floor may be lower."""
+        scores = np.zeros((len(queries), self.gains.shape[1]), np.float32)
+        weights = np.zeros((len(queries), len(self.gains)), np.float32)
+        for q, (terms, times) in enumerate(queries):
+            row = self.row[terms]
+            weights[q, row[row >= 0]] = times[row >= 0]
+            terms, times = terms[row < 0], times[row < 0]
+            at, of = ranges(self.first[terms], self.first[terms + 1])
+            scores[q] = np.bincount(self.rare_doc[at], self.rare_gain[at] * times[of], scores.shape[1])
+        reach = scores.reshape(len(queries), -1, DOC_BLOCK).max(2) + weights @ self.bounds
+        blocks = (reach >= (floors * (1 - 2 * SLACK))[:, None]).any(0)
+        if blocks.all():
+            scores += weights @ self.gains
+        else:
+            docs = np.flatnonzero(np.repeat(blocks, DOC_BLOCK))
+            scores[:, docs] += weights @ self.gains[:, docs]
+        return scores[:, : self.size]
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query documents and scores, surely all that are among the best k and reach its floor."""
+        for (terms, times), floor, scores in zip(queries, floors, self.estimates(queries, floors), strict=True):
+            docs = np.flatnonzero(scores >= floor * (1 - SLACK)) if floor else np.flatnonzero(scores)
+            if len(docs) > k:
+                docs = docs[scores[docs] >= np.partition(scores[docs], -k)[-k] * (1 - 2 * SLACK)]
+            self.weight[terms] = times
+            at, of = ranges(self.start[docs], self.start[docs + 1])
+            exact = np.bincount(of, self.gain[at] * self.weight[self.term[at]], len(docs))
+            self.weight[terms] = 0
+            yield docs, exact
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = TOP_K, query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -88,52 +144,52 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP_K, query_block: int
     result, so NULL and empty texts neither find nor are found.  Documents without a doc_id count in
     the statistics of words, but as they can't be named, they are no results.
     """
-    n_docs, mean_words = docs.agg(F.count("*"), F.coalesce(F.avg(word_count(F.col("text"))), F.lit(0.0))).first()
+    index = index_documents(docs)
+    n_docs, mean_words = index.agg(F.count("*"), F.coalesce(F.avg("n_words"), F.lit(0.0))).first()
+    holders = staged(index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")))
     n_blocks = max(1, math.ceil(queries.count() / query_block))
     found = None
     for b in range(n_blocks):
         own = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == b)
-        best = staged(_search_block(docs, own, k, n_docs, mean_words))
+        best = staged(_search_block(index, holders, own, k, n_docs, mean_words))
         found = best if found is None else found.union(best)
     return found
 
 
-def _search_block(docs: DataFrame, queries: DataFrame, k: int, n_docs: int, mean_words: float) -> DataFrame:
-    spark = docs.sparkSession
+def _search_block(index: DataFrame, holders: DataFrame, queries: DataFrame, k: int, n_docs: int, mean_words: float) -> DataFrame:
+    spark = index.sparkSession
     asked = queries.select("query_id", "text").toArrow()
-    counts = [Counter(_words(x)) for x in asked["text"].cast(pa.large_binary())]
-    vocabulary = {w: t for t, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
-    terms = [(np.array([vocabulary[w] for w in c], np.int64), np.array(list(c.values()), float)) for c in counts]
-    known = spark.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(known.value), np.int64)
-        for batch in batches:
-            for text in batch.column(0).cast(pa.large_binary()):
-                seen[[t for w in set(_words(text)) if (t := known.value.get(w)) is not None]] += 1
-        hit = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(seen[hit])], ["term", "n"])
-
-    frequency = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    df = np.zeros(len(vocabulary))
-    df[frequency["term"].to_numpy(np.int64)] = frequency["n"]
-    block = spark.sparkContext.broadcast((terms, np.log(1 + (n_docs - df + 0.5) / (df + 0.5)), asked["query_id"].to_pylist()))
+    counted = count_words(asked["text"].combine_chunks())
+    found, starts = counted["terms"].flatten().to_numpy(), counted["terms"].offsets.to_numpy()
+    known, term = np.unique(found, return_inverse=True)
+    times = counted["counts"].flatten().to_numpy().astype(float)
+    terms = [(term[a:b], times[a:b]) for a, b in pairwise(starts.tolist())]
+    names = spark.createDataFrame(pa.table({"term": known}))
+    frequency = holders.join(F.broadcast(names), "term").toPandas()  # one row per word of the queries
+    df = np.zeros(len(known))
+    df[np.searchsorted(known, frequency["term"].to_numpy(np.int64))] = frequency["n"]
+    block = spark.sparkContext.broadcast((terms, known, np.log(1 + (n_docs - df + 0.5) / (df + 0.5)), asked["query_id"].to_pylist()))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked_terms, idf, names = block.value
+        asked_terms, known, idf, names = block.value
         held: list[list[tuple[float, int]]] = [[] for _ in names]
+        floors = np.zeros(len(names))
         for batch in batches:
-            shard = Shard(batch.column(1), known.value, idf, mean_words)
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for q, (own, weights) in enumerate(asked_terms):
-                floor = -held[q][k - 1][0] if len(held[q]) >= k else 0.0
-                at, scores = shard.top(own, weights, k, floor)
-                held[q] = sorted([*held[q], *zip((-scores).tolist(), ids[at].tolist(), strict=True)])[:k]
+            if not len(known):
+                continue
+            shard = Shard(batch, known, idf, mean_words)
+            ids = batch["doc_id"].to_numpy()
+            for first in range(0, len(names), QUERY_TILE):
+                tile = slice(first, first + QUERY_TILE)
+                for q, (at, scores) in enumerate(shard.top(asked_terms[tile], k, floors[tile]), first):
+                    if len(at):
+                        held[q] = sorted([*held[q], *zip((-scores).tolist(), ids[at].tolist(), strict=True)])[:k]
+                        floors[q] = -held[q][k - 1][0] if len(held[q]) >= k else 0.0
         rows = [(name, doc, -score) for name, best in zip(names, held, strict=True) for score, doc in best]
         columns = list(zip(*rows, strict=True)) or [[], [], []]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
 
-    best = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(find, "query_id long, doc_id long, score double")
+    best = index.filter("doc_id is not null").mapInArrow(find, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 

@@ -258,3 +258,20 @@ def test_pipeline_stages_keep_columns_whatever_their_names(spark):
         left = now.select("doc_id", "language", "`a.b`").distinct().collect()
         assert sorted(r["doc_id"] for r in left) == (list(range(12)) if table is docs else [])
         assert all(r["language"] == "mine" and r["a.b"] == r["doc_id"] for r in left)
+
+
+def test_search_indexes_documents_once_for_all_query_blocks(docs, monkeypatch):
+    built = []
+    monkeypatch.setattr(search, "index_documents", lambda d, real=search.index_documents: built.append(1) or real(d))
+    queries = docs.filter("doc_id < 9").select(F.col("doc_id").alias("query_id"), "text").dropDuplicates(["query_id"])
+    whole, parts = (search.search(docs, queries, query_block=n).orderBy("query_id", "rank").collect() for n in (100, 2))
+    assert whole == parts and whole
+    assert len(built) == 2  # once a search
+
+
+def test_index_counts_every_word_of_large_batches(spark):
+    rows = spark.range(0, 9000, 1, 1).select(F.col("id").alias("doc_id"), F.expr("if(id % 9 = 0, null, concat(' É', id % 7, ' b\\tB b', id % 5, ' '))").alias("text"))
+    found = search.index_documents(rows).select("doc_id", "n_words", F.size("terms").alias("kinds"), F.aggregate("counts", F.lit(0), lambda a, x: a + x).alias("total")).collect()
+    assert len(found) == 9000
+    assert all((r["n_words"], r["kinds"], r["total"]) == ((4, 3, 4) if r["doc_id"] % 9 else (0, 0, 0)) for r in found)
+    assert search.index_documents(rows).select(F.explode("terms")).distinct().count() == 13
