@@ -3,7 +3,9 @@
 import math
 import random
 
-from foldwise.operators.neighbours import class_distance_sums
+from foldwise.operators.neighbours import class_distance_sums, first_width
+
+LARGEST_BROADCAST = "spark.sql.maxBroadcastTableSize"
 
 
 def brute_force(rows, k, classes):
@@ -61,3 +63,27 @@ def test_ties_and_a_single_fold_class(spark):
 def test_one_class_only(spark):
     rows = [(i, (i / 10, 0.0, 1.0), 0, i % 2) for i in range(11)]
     check(spark, rows, k=2, classes=(0, 1))
+
+
+def test_questions_and_their_copies_stay_off_the_driver(spark):
+    # 27 copies of each of 6,000 questions take more than the 4 MB that a broadcast may have here.
+    rng = random.Random(3)
+    rows = [(i, (rng.random(), rng.random(), rng.random()), i % 2, i % 5) for i in range(3000)]
+    df = spark.createDataFrame([(key, *x, label, fold) for key, x, label, fold in rows],
+                               "id long, a double, b double, c double, label int, fold int")
+    spark.conf.set(LARGEST_BROADCAST, "4m")
+    try:
+        got = {r["id"]: r for r in class_distance_sums(df, "id", ["a", "b", "c"], "label", "fold", [0, 1]).collect()}
+    finally:
+        spark.conf.unset(LARGEST_BROADCAST)
+    assert len(got) == len(rows)
+    for key, x, _, f in rows[:50]:
+        near = sorted(math.dist(x, y) for _, y, label, g in rows if label == 1 and g != f)
+        assert math.isclose(got[key]["d_1_3"], sum(near[:3]), rel_tol=1e-9)
+
+
+def test_first_width_follows_the_crowd(spark):
+    wide = spark.createDataFrame([(i / 64,) for i in range(64)], "a double")
+    dense = spark.createDataFrame([(i / 64 / 1024,) for i in range(64)], "a double")
+    assert first_width(wide, ["a"]) == 1 / 4
+    assert first_width(dense, ["a"]) == 1 / 4096
