@@ -275,3 +275,10 @@ def test_index_counts_every_word_of_large_batches(spark):
     assert len(found) == 9000
     assert all((r["n_words"], r["kinds"], r["total"]) == ((4, 3, 4) if r["doc_id"] % 9 else (0, 0, 0)) for r in found)
     assert search.index_documents(rows).select(F.explode("terms")).distinct().count() == 13
+
+
+def test_corpus_stages_run_one_model_per_row(spark, capsys):
+    docs = spark.createDataFrame([(k, "the thing", "aa") for k in range(9)], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.encode):
+        stage(spark, docs, "").explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
