@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.scalars import clip
 from foldwise.operators.ordering import null_safe_join, split_large_groups
+from foldwise.sources.tables import stored
 
 
 def _w(keys: Sequence[str], period: str):
@@ -37,14 +38,14 @@ def lagged_group_means(grid: DataFrame, pair_keys: Sequence[str], period: str, c
     the group's rows of period ``m - lag``, attached to each row only if the same pair had a
     row in period ``m - lag``.
 
-    Each group mean is one partial aggregate joined back on its keys; the lag then follows
-    the pair with a range frame, which also gives NULL when the pair was absent.
+    Each group mean is one partial aggregate, stored and joined back on its keys; the lag then
+    follows the pair with a range frame, which also gives NULL when the pair was absent.
     """
     out = grid
     for name, gkeys in groups.items():
         keys = [period, *gkeys]
         means = grid.groupBy(*keys).agg(F.avg(col).alias(f"_fw_m_{name}"))
-        out = out.join(means, keys, "left")
+        out = out.join(stored(means, "group_means"), keys, "left")
     w = _w(pair_keys, period).rangeBetween(-lag, -lag)
     out = out.withColumns({f"{name}_mean_lag_{lag}": F.max(f"_fw_m_{name}").over(w) for name in groups})
     return out.drop(*[f"_fw_m_{name}" for name in groups])

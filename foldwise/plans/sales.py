@@ -21,7 +21,7 @@ from foldwise.operators.encode import label_encode, label_vocabulary
 from foldwise.operators.metrics import regression_metrics
 from foldwise.operators.relational import active_grid, period_product
 from foldwise.operators.train import assemble
-from foldwise.sources.tables import read_table, save_stage
+from foldwise.sources.tables import read_table, save_stage, stored
 from foldwise.workspace import checkpoint_root, join_path, run_dir
 
 KEYS = ["date_block_num", "shop_id", "item_id"]
@@ -593,9 +593,7 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
            .select(F.lit(FORECAST_MONTH).alias("date_block_num"), "shop_id", "item_id")
            .join(items.select("item_id", "item_category_id"), "item_id", "left")
            .select(*KEYS, "item_category_id", F.lit(None).cast("double").alias("item_cnt_month")))
-    # The panel feeds the lags and five group means: build it once in the checkpoint folder.
-    checkpoint_root(spark)
-    panel = panel_features(grid.unionByName(req).checkpoint())
+    panel = panel_features(grid.unionByName(req))
     return with_catalogues(panel, read_table(spark, root, "shop_catalog"), read_table(spark, root, "item_categories"))
 
 
@@ -607,15 +605,26 @@ def with_catalogues(panel: DataFrame, shops: DataFrame, categories: DataFrame) -
     categories = categories.select("item_category_id", group.alias("category_group"))
     for names, key in ((shops, "shop_id"), (categories, "item_category_id")):
         cols = [c for c in names.columns if c != key]
-        panel = panel.join(label_encode(names, cols, label_vocabulary(names, cols)), key, "left")
+        panel = panel.join(stored(label_encode(names, cols, label_vocabulary(names, cols)), "catalogue"), key, "left")
     return panel
 
 
 def panel_features(panel: DataFrame) -> DataFrame:
-    """Lag, lagged group-mean, recency, age and calendar features of a monthly panel, from month 12 on."""
-    panel = P.period_lags(panel, PAIR, "date_block_num", "item_cnt_month", LAGS, prefix="lag_")
+    """Lag, lagged group-mean, recency, age and calendar features of a monthly panel, from month 12 on.
+
+    All features of a pair come from windows over its own months, which share one shuffle and sort.
+    Those of an item are found on its months, whatever the number of shops, and joined once.
+    """
+    panel = stored(panel, "monthly_panel")
+    items = panel.groupBy("item_id", "date_block_num").agg(F.max("item_cnt_month").alias("most"))
+    items = P.periods_since_last(items, ["item_id"], "date_block_num", F.col("most") > 0, "item_months_since_sale")
+    items = P.periods_since_first(items, ["item_id"], "date_block_num", "item_age").drop("most")
     panel = P.lagged_group_means(panel, PAIR, "date_block_num", "item_cnt_month", GROUP_MEANS)
-    panel = _age(_recency(panel))
+    panel = P.period_lags(panel, PAIR, "date_block_num", "item_cnt_month", LAGS, prefix="lag_")
+    panel = P.periods_since_last(panel, PAIR, "date_block_num", F.col("item_cnt_month") > 0, "pair_months_since_sale")
+    first = F.min("date_block_num").over(Window.partitionBy(*PAIR).orderBy("date_block_num"))
+    panel = panel.withColumn("pair_age", (F.col("date_block_num") - first).cast("int"))
+    panel = panel.join(stored(items, "item_months"), ["item_id", "date_block_num"], "left")
     panel = panel.withColumns({"month": month_of_year("date_block_num").cast("int"),
                                "days": days_in_month("date_block_num").cast("int")})
     # Only unit lags are zero-filled; lagged means stay missing until the model input.
@@ -632,22 +641,34 @@ def sales_feature_panel(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
+def merge_alike(rows: DataFrame, cols: list[str], value: str) -> DataFrame:
+    """One row for all ``rows`` that are equal in ``cols``, with their mean ``value`` and their number as ``weight``."""
+    return rows.groupBy(*cols).agg(F.avg(value).alias(value), F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def fit_forecasters(rows: DataFrame, cols: list[str], trees: int | None = None) -> tuple[PipelineModel, int]:
     """Boosted trees and a random forest on ``rows``, which predict columns ``boosted`` and ``forest``.
 
     Rows marked ``held`` are fitted by neither.  Boosting stops once they are predicted no better, or
     after ``trees`` trees; the number of its trees is returned too.
+
+    Most pairs sell nothing in most months, so many rows have the same features.  Such rows are fitted as
+    one, of their mean units and their total weight: for squared errors that leaves splits and leaves as they are.
     """
     boosting = GBTRegressor(featuresCol="features", labelCol="item_cnt_month", predictionCol="boosted", maxIter=trees or 40,
-                            maxDepth=6, stepSize=0.2, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=11, maxBins=64)
+                            maxDepth=6, stepSize=0.2, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=11, maxBins=64, weightCol="weight")
     if trees is None:
         boosting = boosting.setParams(validationIndicatorCol="held", validationTol=0.0)
     forest = RandomForestRegressor(featuresCol="features", labelCol="item_cnt_month", predictionCol="forest", numTrees=40,
-                                   maxDepth=8, seed=11, maxBins=64)
+                                   maxDepth=8, seed=11, maxBins=64, weightCol="weight")
     inputs = assemble(cols)
-    data = inputs.transform(rows)
-    boosted = boosting.fit(data)
-    return PipelineModel([inputs, boosted, forest.fit(data.where(~F.col("held")))]), boosted.getNumTrees
+    merged = merge_alike(rows, [*cols, "held"], "item_cnt_month").persist()
+    try:
+        data = inputs.transform(merged)
+        boosted = boosting.fit(data)
+        return PipelineModel([inputs, boosted, forest.fit(data.where(~F.col("held")))]), boosted.getNumTrees
+    finally:
+        merged.unpersist()
 
 
 def forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -667,7 +688,7 @@ def backtest_sales_forecast(spark: SparkSession, root: str, out_dir: str | None
     and the actual units.  That month's units only decide when boosting stops; the RMSE of each is stored."""
     out_dir = out_dir or run_dir(spark, "backtest_sales_forecast")
     last = FORECAST_MONTH - 1
-    panel = panel_features(_grid(spark, root).drop("revenue").checkpoint()).fillna(-1.0, FEATURE_COLUMNS)
+    panel = panel_features(_grid(spark, root).drop("revenue")).fillna(-1.0, FEATURE_COLUMNS)
     save_stage(panel.withColumn("held", F.col("date_block_num") == last), join_path(out_dir, "panel"))
     panel = spark.read.parquet(join_path(out_dir, "panel"))
     model, _ = fit_forecasters(panel, FEATURE_COLUMNS)

@@ -1,6 +1,7 @@
 """Sales panel jobs against their SQL statements, on the regular and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.plans import sales
 from tests.conftest import assert_same, duck
@@ -74,3 +75,26 @@ def test_every_request_gets_a_forecast(spark, small_dir, tmp_path):
     assert rmse["blend"] < rmse["naive"]
     panel = spark.read.parquet(f"{tmp_path}/panel")
     assert panel.where("shop_town IS NULL OR category_group IS NULL").count() == 0
+
+
+def test_panel_features_share_one_shuffle_of_the_panel(spark):
+    # Units of two shops and two items, made up for the test.
+    rows = [(m, shop, item, item % 2, float(m % 3 * shop)) for m in range(14) for shop in (1, 2) for item in (5, 6) if m != 11 or shop == 1]
+    grid = spark.createDataFrame(rows, "date_block_num int, shop_id int, item_id int, item_category_id int, item_cnt_month double")
+    panel = sales.panel_features(grid)
+    assert panel._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r["date_block_num"], r["shop_id"], r["item_id"]): r for r in panel.collect()}
+    assert len(found) == 8
+    row = found[12, 2, 5]  # shop 2 has no month 11
+    assert (row["lag_1"], row["lag_2"], row["shop_mean_lag_1"], row["pair_months_since_sale"], row["item_months_since_sale"]) == (0.0, 2.0, None, 2, 1)
+    assert (found[13, 2, 5]["pair_age"], found[13, 1, 6]["item_age"], found[12, 1, 5]["item_mean_lag_1"]) == (13, 13, 2.0)
+
+
+def test_rows_alike_are_fitted_as_one(spark):
+    units = [0.0] * 10 + [3.0] * 5
+    rows = spark.createDataFrame([(float(x), u) for x in range(20) for u in units], "x double, item_cnt_month double").withColumn("held", F.lit(False))
+    merged = sales.merge_alike(rows, ["x", "held"], "item_cnt_month").collect()
+    assert sorted((r["x"], r["item_cnt_month"], r["weight"]) for r in merged) == [(float(x), 1.0, 15.0) for x in range(20)]
+    model, _ = sales.fit_forecasters(rows, ["x"], trees=1)
+    # Whichever rows a tree samples, those with equal features come together and keep their mean.
+    assert all(abs(r[c] - 1.0) < 1e-9 for r in model.transform(rows).collect() for c in ("boosted", "forest"))
